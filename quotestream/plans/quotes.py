@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.operators import analytics, bars, cleaning
+from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table
 
 
@@ -95,6 +96,14 @@ def invalid_quote_reasons_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quarantine_landed(read_table(spark, data_dir, "landed_quotes"))
 
 
+def invalid_quote_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine: dropped landed rows with their reason, written to their own folder
+    and read back."""
+    out = new_run_dir(spark, "quarantine")
+    invalid_quote_reasons_rows(spark, data_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def daily_bars_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars from the shared event log read as quote messages."""
     return bars.event_quote_bars(read_table(spark, data_dir, "events"))

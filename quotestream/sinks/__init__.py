@@ -1,0 +1 @@
+"""Writers: topic records, Parquet folders, versioned tables and JDBC tables."""
