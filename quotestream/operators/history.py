@@ -52,17 +52,17 @@ def dedupe_history(history: DataFrame) -> DataFrame:
 def load_reconcile(landed_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Per symbol: distinct landed rows, how many are loaded and missing, history rows."""
     distinct_landed = landed_rows.select(*HISTORY_COLUMNS).distinct()
-    hist_distinct = history.select(*HISTORY_COLUMNS).distinct().withColumn("_loaded", F.lit(True))
-    cond = [distinct_landed[c].eqNullSafe(hist_distinct[c]) for c in HISTORY_COLUMNS]
-    marked = distinct_landed.join(hist_distinct, cond, "left").select(
-        distinct_landed["symbol"].alias("symbol"), F.coalesce(F.col("_loaded"), F.lit(False)).alias("_loaded"))
+    loaded_rows = history.select([F.col(c).alias(f"h_{c}") for c in HISTORY_COLUMNS]).distinct()
+    cond = [distinct_landed[c].eqNullSafe(loaded_rows[f"h_{c}"]) for c in HISTORY_COLUMNS]
+    marked = distinct_landed.join(loaded_rows.withColumn("_hit", F.lit(True)), cond, "left").select(
+        "symbol", F.coalesce(F.col("_hit"), F.lit(False)).alias("_loaded"))
     per_landed = marked.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("landed"), F.count_if("_loaded").alias("loaded"))
-    per_history = history.groupBy("symbol").agg(F.count(F.lit(1)).alias("history_rows"))
-    j = per_landed.join(per_history, per_landed["symbol"].eqNullSafe(per_history["symbol"]), "full")
+    per_history = history.groupBy(F.col("symbol").alias("h_symbol")).agg(F.count(F.lit(1)).alias("history_rows"))
+    j = per_landed.join(per_history, per_landed["symbol"].eqNullSafe(per_history["h_symbol"]), "full")
     landed = F.coalesce(F.col("landed"), F.lit(0))
     loaded = F.coalesce(F.col("loaded"), F.lit(0))
-    return j.select(F.coalesce(per_landed["symbol"], per_history["symbol"]).alias("symbol"),
+    return j.select(F.when(F.col("landed").isNotNull(), F.col("symbol")).otherwise(F.col("h_symbol")).alias("symbol"),
                     landed.alias("landed"), loaded.alias("loaded"), (landed - loaded).alias("missing"),
                     F.coalesce(F.col("history_rows"), F.lit(0)).alias("history_rows"))
 

@@ -3,14 +3,16 @@
 Registered as the Python data source ``quote_poll``.  Every round is one offset;
 a micro-batch covers the rounds due since the last one, and each round is split
 into ``shards`` input partitions.  A partition reads its shard of the watch-list
-Parquet file on the executor (entries whose ``ticker_id`` falls in the shard),
+Parquet file on the executor (active symbols, normalised, whose hash falls in the shard),
 polls those symbols and returns raw poll results.  ``rounds`` limits the stream;
 without it the stream is unbounded.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+import zlib
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -53,13 +55,18 @@ class _PollReader(DataSourceStreamReader):
 
         table = pq.read_table(self.watchlist, columns=["ticker_id", "symbol", "active"])
         rows = table.to_pandas()
-        rows = rows[rows["active"].fillna(False).astype(bool)]
-        rows = rows[rows["ticker_id"] % self.shards == partition.shard]
+        rows = rows[rows["active"].fillna(False).astype(bool)].copy()
         rows["symbol"] = rows["symbol"].str.strip().str.upper()
-        rows = rows.drop_duplicates("symbol")
+        rows = rows[rows["symbol"].str.len() > 0]
+        shard = rows["symbol"].map(lambda s: zlib.crc32(s.encode("utf-8")) % self.shards)
+        rows = rows[shard == partition.shard].sort_values("ticker_id").drop_duplicates("symbol")
         fetch = http_transport(self.base_url, self.token, self.timeout)
-        for rec in poll_rows(rows, fetch).itertuples(index=False):
-            yield tuple(rec)
+        polled = poll_rows(rows, fetch).astype(object)
+        polled = polled.where(polled.notna(), None)
+        for rec in polled.itertuples(index=False):
+            ticker_id, symbol, status, body, exception, fetched_at, elapsed = rec
+            yield (ticker_id, symbol, status, body, exception,
+                   fetched_at.to_pydatetime().replace(tzinfo=dt.timezone.utc), elapsed)
 
     def commit(self, end):
         pass
