@@ -61,6 +61,8 @@ def _close(a, b, rel=1e-9):
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel=1e-9):
+    actual = [tuple(_norm(v) for v in r) for r in actual]
+    expected = [tuple(_norm(v) for v in r) for r in expected]
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     exact_a = Counter(tuple(x for x in r if not isinstance(x, float)) for r in actual)
     exact_e = Counter(tuple(x for x in r if not isinstance(x, float)) for r in expected)
