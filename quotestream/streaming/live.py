@@ -34,9 +34,9 @@ def clean_quote_stream(messages: DataFrame, watermark: str = "1 minute") -> Data
 
 
 def minute_bars_stream(messages: DataFrame, watermark: str = "1 minute", every: str = "1 minute") -> DataFrame:
-    """One bar per symbol and window, emitted when the watermark passes its end."""
-    v = valid_topic_quotes(messages).withWatermark("ts", watermark)
-    return interval_bars(v, every)
+    """One bar per symbol and window from the cleaned stream (repeats of a symbol and
+    poll time dropped), emitted when the watermark passes the window's end."""
+    return interval_bars(clean_quote_stream(messages, watermark), every)
 
 
 def latest_quotes_stream(messages: DataFrame) -> DataFrame:
