@@ -64,6 +64,17 @@ def decode_landed_quote(text="text") -> Column:
     )
 
 
+def evaluated(df):
+    """``df`` with its columns computed once, before any later filter.
+
+    Catalyst pushes a filter on a decoded field below the projection that decodes
+    it, which parses the payload again for every condition.  Passing the row through
+    a one-element generator keeps later filters above the decode, so each payload is
+    parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def dynamic_fields(text="text") -> Column:
     """Schema-free view of a payload: top-level key -> value text.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.payloads import PRICE_FIELDS, decode_quote, payload_text
+from quotestream.functions.payloads import PRICE_FIELDS, decode_quote, evaluated, payload_text
 from quotestream.functions.times import parse_quote_ts
 
 _INF = float("inf")
@@ -35,8 +35,8 @@ def with_poll_ts(df: DataFrame, text: str = "timestamp", tz: str = "UTC", name:
 
 def usable_landed(landed: DataFrame) -> DataFrame:
     """Landed rows that pass the row checks, with ``ts`` and prices widened to double."""
-    return (with_poll_ts(landed)
-            .where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price"))
+    cheap = landed.where(F.col("symbol").isNotNull() & usable_price("price"))
+    return (evaluated(with_poll_ts(cheap)).where(F.col("ts").isNotNull())
             .select("symbol", "ts", *[F.col(p).cast("double").alias(p) for p in PRICE_FIELDS],
                     "partition", "offset"))
 
@@ -79,7 +79,7 @@ def quarantine_landed(landed: DataFrame) -> DataFrame:
     task sorting it.
     """
     rows = with_poll_ts(landed).withColumn("_rid", F.monotonically_increasing_id())
-    rows = rows.withColumn("reason", invalid_reason(rows))
+    rows = evaluated(rows.withColumn("reason", invalid_reason(rows)))
     out_cols = ["symbol", "timestamp", "price", "partition", "offset", "reason"]
     bad = rows.where(F.col("reason").isNotNull()).select(*out_cols)
     good = rows.where(F.col("reason").isNull())
@@ -105,7 +105,7 @@ def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset"
     Error payloads have no price and malformed payloads decode to nulls, so both
     drop out.  Repeated payloads are kept; see :func:`clean_topic_quotes`.
     """
-    return (decode_topic_quotes(messages, keep)
+    return (evaluated(decode_topic_quotes(messages, keep))
             .where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price")))
 
 

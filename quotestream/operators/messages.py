@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.functions.payloads import (
-    QUOTE_FIELDS, decode_landed_quote, decode_quote, dynamic_fields, payload_map, payload_text,
+    QUOTE_FIELDS, decode_landed_quote, decode_quote, dynamic_fields, evaluated, payload_map, payload_text,
 )
 
 POSITION = ["topic", "partition", "offset"]
@@ -36,19 +36,18 @@ def decode_quotes(messages: DataFrame, price_type: str = "double", keep=("broker
 def decode_dynamic(messages: DataFrame) -> DataFrame:
     """Schema-free decode: one row per JSON-object payload with a key -> text map."""
     fields = dynamic_fields(payload_text("value"))
-    return (messages.select(*POSITION, fields.alias("fields"))
-            .where(F.col("fields").isNotNull()))
+    return evaluated(messages.select(*POSITION, fields.alias("fields"))).where(F.col("fields").isNotNull())
 
 
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``text``, ``fields`` (top-level map) and ``kind``: malformed, error or quote."""
     text = payload_text("value")
-    return (messages.withColumn("text", text)
-            .withColumn("fields", payload_map("text"))
-            .withColumn("kind",
-                        F.when(F.col("fields").isNull(), F.lit("malformed"))
-                        .when(F.map_contains_key("fields", F.lit("error")), F.lit("error"))
-                        .otherwise(F.lit("quote"))))
+    with_fields = evaluated(messages.withColumn("text", text).withColumn("fields", payload_map("text")))
+    return with_fields.withColumn(
+        "kind",
+        F.when(F.col("fields").isNull(), F.lit("malformed"))
+        .when(F.map_contains_key("fields", F.lit("error")), F.lit("error"))
+        .otherwise(F.lit("quote")))
 
 
 def quote_records(messages: DataFrame, price_type: str = "double", keep=()) -> DataFrame:

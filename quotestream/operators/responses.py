@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.functions.responses import INVALID_RESPONSE, body_prices, is_quote_response, mask_tokens
+from quotestream.functions.payloads import evaluated
 from quotestream.functions.times import utc_date, wall_clock_text
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add ``is_quote`` (usable quote body) to poll rows."""
-    return responses.withColumn("is_quote", is_quote_response())
+    """Add ``is_quote`` (usable quote body) to poll rows; the body is parsed once."""
+    return evaluated(responses.withColumn("is_quote", is_quote_response()))
 
 
 def normalize_responses(responses: DataFrame) -> DataFrame:
