@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.functions.times import utc_hour
-from quotestream.session import ship_python_code
+from quotestream.session import materialize, ship_python_code
 
 _B = "_bucket"
 _HALO = "_halo"
@@ -83,10 +83,11 @@ def with_trailing_mean(df: DataFrame, keys, order, value: str, rows: int, bucket
          .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, _B)))
          .withColumn("_lsum", F.sum(value).over(w.rowsBetween(-k, 0)))
          .withColumn("_lcnt", F.count(value).over(w.rowsBetween(-k, 0))))
+    done = ["_rn", "_cnt", "_lsum", "_lcnt", _B]
     if k == 0:
         return (d.withColumn(mean, F.col("_lsum") / F.col("_lcnt"))
-                .withColumn(count, F.col("_lcnt").cast("int"))
-                .drop(_B, "_rn", "_cnt", "_lsum", "_lcnt"))
+                .withColumn(count, F.col("_lcnt").cast("int")).drop(*done))
+    d = materialize(d)
     # Tail rows of every bucket, numbered along the key's whole sequence of tails.
     tails = d.where(F.col("_rn") > F.col("_cnt") - k).select(*keys, _B, *order, value)
     tails = tails.withColumn("_t", F.row_number().over(Window.partitionBy(*keys).orderBy(_B, *order)) - 1)
@@ -97,8 +98,8 @@ def with_trailing_mean(df: DataFrame, keys, order, value: str, rows: int, bucket
                   Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)))
               .where(F.col("_K").isNotNull())
               .select(*keys, F.col(_B).alias("_target"), "_K"))
-    expanded = tails.select(*keys, "_t", value, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_j"))
-    halo = (expanded.withColumn("_K", F.col("_t") + F.col("_j"))
+    halo = (tails.select(*keys, "_t", value, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_j"))
+            .withColumn("_K", F.col("_t") + F.col("_j"))
             .join(starts, [*keys, "_K"])
             .select(*keys, F.col("_target").alias(_B), F.col("_j").alias("_pos"), value))
     # Suffix sums of each bucket's halo: _hs[i] = sum of the i rows nearest the bucket.
@@ -111,16 +112,14 @@ def with_trailing_mean(df: DataFrame, keys, order, value: str, rows: int, bucket
                                           lambda acc, h: acc + h[value])).alias("_hs"),
         F.transform(F.sequence(F.lit(1), F.lit(k)),
                     lambda i: F.size(F.filter("_h", lambda h: h["_pos"] <= i))).alias("_hc"))
-    head = d.where(F.col("_rn") <= k).join(suffix, [*keys, _B], "left")
-    need = F.lit(rows) - F.col("_rn")
-    head = (head.withColumn("_xs", F.coalesce(F.element_at("_hs", need.cast("int")), F.lit(0.0)))
-            .withColumn("_xc", F.coalesce(F.element_at("_hc", need.cast("int")), F.lit(0)))
-            .drop("_hs", "_hc"))
-    rest = d.where(F.col("_rn") > k).withColumn("_xs", F.lit(0.0)).withColumn("_xc", F.lit(0))
-    out = head.unionByName(rest)
-    return (out.withColumn(mean, (F.col("_lsum") + F.col("_xs")) / (F.col("_lcnt") + F.col("_xc")))
-            .withColumn(count, (F.col("_lcnt") + F.col("_xc")).cast("int"))
-            .drop(_B, "_rn", "_cnt", "_lsum", "_lcnt", "_xs", "_xc"))
+    out = d.join(suffix, [*keys, _B], "left")
+    head = (F.col("_rn") <= k) & F.col("_hs").isNotNull()
+    need = (F.lit(rows) - F.col("_rn")).cast("int")
+    xs = F.when(head, F.element_at("_hs", need)).otherwise(F.lit(0.0))
+    xc = F.when(head, F.element_at("_hc", need)).otherwise(F.lit(0))
+    return (out.withColumn(mean, (F.col("_lsum") + xs) / (F.col("_lcnt") + xc))
+            .withColumn(count, (F.col("_lcnt") + xc).cast("int"))
+            .drop(*done, "_hs", "_hc"))
 
 
 def _ema_step(level, price: float, alpha: float) -> float:
@@ -140,7 +139,7 @@ def with_ema(df: DataFrame, keys, order, value: str, alpha: float, bucket: Colum
     read Arrow batches one at a time, so no bucket is materialised whole.
     """
     ship_python_code()
-    d = df.withColumn(_B, bucket)
+    d = materialize(df.withColumn(_B, bucket))
     types = {f.name: f.dataType.simpleString() for f in d.schema.fields}
     key_ddl = ", ".join(f"`{k}` {types[k]}" for k in keys)
     group = [*keys, _B]

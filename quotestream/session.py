@@ -95,3 +95,11 @@ def ship_python_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["quotestream"])
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written
+    copy: later branches that reuse it read it instead of recomputing its lineage,
+    and a lost executor does not force a recompute from the source."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -293,3 +293,212 @@ def poll_targets(data_dir):
             if s:
                 groups[s].append(t["ticker_id"])
     return [(s, min(ids), len(ids)) for s, ids in groups.items()]
+
+
+def landed_clean(data_dir):
+    """Clean landed quotes as (symbol, ts, price) with the kept row per key."""
+    best = {}
+    for r in table(data_dir, "landed_quotes"):
+        ts = poll_time(r["timestamp"])
+        p = r["price"]
+        if r["symbol"] is None or ts is None or p is None or not math.isfinite(p) or p <= 0:
+            continue
+        order = (r["partition"], r["offset"]) + tuple(
+            (0, 0.0) if r[c] is None else (1, r[c]) for c in ("price", "high", "low", "open"))
+        k = (r["symbol"], ts)
+        if k not in best or order < best[k][0]:
+            best[k] = (order, r)
+    return [(k[0], k[1], float(v[1]["price"])) for k, v in best.items()]
+
+
+def ema(data_dir, alpha=0.1):
+    seqs = defaultdict(list)
+    for sym, ts, price in landed_clean(data_dir):
+        seqs[sym].append((ts, price))
+    rows = []
+    for sym, pts in seqs.items():
+        level = None
+        for ts, p in sorted(pts):
+            level = p if level is None else alpha * p + (1 - alpha) * level
+            rows.append((sym, naive(ts), p, level))
+    return rows
+
+
+def topic_symbols(data_dir):
+    for r in table(data_dir, "topic_messages"):
+        obj = parse_object(text_of(r["value"]))
+        yield r, (None if obj is None else as_text(obj.get("symbol")))
+
+
+def partition_skew(data_dir):
+    parts = defaultdict(lambda: {"records": 0, "bytes": 0, "symbols": Counter()})
+    for r, sym in topic_symbols(data_dir):
+        p = parts[(r["topic"], r["partition"])]
+        p["records"] += 1
+        p["bytes"] += len(r["value"] or b"")
+        if sym is not None:
+            p["symbols"][sym] += 1
+    rows = []
+    for (t, part), p in parts.items():
+        c = p["symbols"]
+        top = min(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8"))) if c else None
+        rows.append((t, part, p["records"], p["bytes"], len(c), top[0] if top else None,
+                     top[1] / sum(c.values()) if top else None))
+    return rows
+
+
+def norm(s):
+    return s.strip(" ").upper()
+
+
+def unknown_symbols(data_dir):
+    known = {norm(t["symbol"]) for t in table(data_dir, "tickers")}
+    c = Counter(sym for _, sym in topic_symbols(data_dir) if sym is not None and norm(sym) not in known)
+    return list(c.items())
+
+
+def inactive_quotes(data_dir):
+    entries = defaultdict(bool)
+    for t in table(data_dir, "tickers"):
+        entries[norm(t["symbol"])] |= t["active"] is True
+    per = defaultdict(list)
+    for _, q, ts in valid_quotes(data_dir):
+        per[norm(q["symbol"])].append(ts)
+    return [(s, len(v), naive(max(v))) for s, v in per.items() if s in entries and not entries[s]]
+
+
+def staleness(data_dir):
+    watch = {norm(t["symbol"]) for t in table(data_dir, "tickers") if t["active"] is True}
+    last = {}
+    for _, q, ts in valid_quotes(data_dir):
+        s = norm(q["symbol"])
+        last[s] = max(last.get(s, ts), ts)
+    as_of = max(r["broker_ts"] for r in table(data_dir, "topic_messages"))
+    return [(s, naive(last.get(s)), naive(as_of),
+             None if s not in last else math.floor((as_of - last[s]).total_seconds())) for s in watch]
+
+
+def broker_lag(data_dir):
+    groups = defaultdict(list)
+    for r in table(data_dir, "topic_messages"):
+        _, q = decoded(r)
+        ts = poll_time(q["timestamp"])
+        if ts is not None:
+            lag = (r["broker_ts"] - ts) / dt.timedelta(microseconds=1) / 1e6
+            groups[(r["topic"], r["broker_ts"].astimezone(UTC).date().isoformat())].append(lag)
+    return [(t, d, len(v), sum(v) / len(v), max(v), min(v), sum(x > 60 for x in v)) for (t, d), v in groups.items()]
+
+
+def consumer_lag(data_dir):
+    latest = defaultdict(int)
+    for r in table(data_dir, "topic_messages"):
+        latest[(r["topic"], r["partition"])] = max(latest[(r["topic"], r["partition"])], r["offset"] + 1)
+    committed = {}
+    for o in table(data_dir, "stream_offsets"):
+        k = (o["topic"], o["partition"])
+        order = (o["batch_id"], o["stream_id"])
+        if k not in committed or order > committed[k][0]:
+            committed[k] = (order, o["end_offset"])
+    return [(t, p, lo, committed.get((t, p), (None, None))[1],
+             None if (t, p) not in committed else lo - committed[(t, p)][1]) for (t, p), lo in latest.items()]
+
+
+def progress_rows(data_dir):
+    return {(o["stream_id"], o["batch_id"], o["topic"], o["partition"]): o for o in table(data_dir, "stream_offsets")}
+
+
+def rewinds(data_dir):
+    seqs = defaultdict(list)
+    for (s, b, t, p), o in progress_rows(data_dir).items():
+        seqs[(s, t, p)].append((b, o["end_offset"]))
+    rows = []
+    for (s, t, p), v in seqs.items():
+        v.sort()
+        rows += [(s, b2, t, p, e1, e2, e1 - e2) for (b1, e1), (b2, e2) in zip(v, v[1:]) if e2 < e1]
+    return rows
+
+
+def throughput(data_dir):
+    rows = progress_rows(data_dir)
+    batches = defaultdict(dict)
+    ts = {}
+    for (s, b, t, p), o in rows.items():
+        batches[(s, b)][(t, p)] = o["end_offset"]
+        ts[(s, b)] = o["batch_ts"]
+    out = []
+    per_stream = defaultdict(list)
+    for s, b in batches:
+        per_stream[s].append(b)
+    for s, bs in per_stream.items():
+        bs.sort()
+        for prev, b in zip(bs, bs[1:]):
+            cur, before = batches[(s, b)], batches[(s, prev)]
+            adv = sum(max(e - before.get(tp, 0), 0) for tp, e in cur.items())
+            gap = (ts[(s, b)] - ts[(s, prev)]) / dt.timedelta(microseconds=1) / 1e6
+            out.append((s, b, naive(ts[(s, b)]), adv, len(cur), gap))
+    return out
+
+
+def status_summary(data_dir):
+    g = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in table(data_dir, "api_responses"):
+        v = g[(r["symbol"], r["fetched_at"].astimezone(UTC).date().isoformat())]
+        q = is_quote_response(r)
+        v[0] += 1
+        v[1] += q
+        v[2] += r["status"] == 200 and not q
+        v[3] += r["status"] is not None and r["status"] != 200
+        v[4] += r["exception"] is not None
+    return [(s, d, *v, (v[0] - v[1]) / v[0]) for (s, d), v in g.items()]
+
+
+def coverage(data_dir):
+    active = {t["ticker_id"] for t in table(data_dir, "tickers") if t["active"] is True}
+    days, covered = set(), defaultdict(set)
+    for r in table(data_dir, "api_responses"):
+        d = r["fetched_at"].astimezone(UTC).date().isoformat()
+        days.add(d)
+        if is_quote_response(r) and r["ticker_id"] in active:
+            covered[d].add(r["ticker_id"])
+    n = len(active)
+    return [(d, n, len(covered[d]), n - len(covered[d]), len(covered[d]) / n) for d in days]
+
+
+def exchange_summary(data_dir):
+    venue = {t["ticker_id"]: t["exchange"] for t in table(data_dir, "tickers")}
+    g = defaultdict(lambda: [0, 0, set()])
+    for r in table(data_dir, "api_responses"):
+        v = g[(venue.get(r["ticker_id"]), r["fetched_at"].astimezone(UTC).date().isoformat())]
+        v[0] += 1
+        v[1] += is_quote_response(r)
+        v[2].add(r["ticker_id"])
+    return [(e, d, v[0], v[1], v[0] - v[1], len(v[2])) for (e, d), v in g.items()]
+
+
+def parsed_landed_times(data_dir, zones=("UTC", "America/New_York")):
+    return [(r["partition"], r["offset"], z, r["timestamp"], naive(poll_time(r["timestamp"], z)))
+            for r in table(data_dir, "landed_quotes") for z in zones]
+
+
+def ingest_history(data_dir):
+    best = {}
+    for r in table(data_dir, "api_responses"):
+        if not is_quote_response(r):
+            continue
+        obj = parse_object(r["body"])
+        price = as_number(obj["c"])
+        if r["symbol"] is None or not usable(price):
+            continue
+        ts = r["fetched_at"].astimezone(UTC).replace(microsecond=0)
+        k = (r["symbol"], ts)
+        row = (r["symbol"], price, as_number(obj["h"]), as_number(obj["l"]), as_number(obj["o"]), naive(ts))
+        if k not in best or r["response_id"] < best[k][0]:
+            best[k] = (r["response_id"], row)
+    history = [(h["symbol"], h["price"], h["high"], h["low"], h["open"], naive(h["timestamp"]))
+               for h in table(data_dir, "quote_history")]
+
+    def key(row):
+        return tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in row)
+
+    have = {key(h) for h in history}
+    return history + [row for _, row in best.values() if key(row) not in have]
