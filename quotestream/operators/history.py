@@ -26,9 +26,35 @@ def conform_history(landed: DataFrame, tz: str = "UTC") -> DataFrame:
         parse_quote_ts("timestamp", tz).alias("timestamp"))
 
 
+#: Partition column of a stored history table: the UTC day of the poll time.
+HISTORY_PARTITION = "day"
+
+
+def with_history_partition(rows: DataFrame) -> DataFrame:
+    """History rows with their storage partition (null poll time -> null day)."""
+    return rows.withColumn(HISTORY_PARTITION, utc_date("timestamp"))
+
+
+def touched_partitions(candidates: DataFrame, history: DataFrame) -> DataFrame:
+    """The history rows in the days the candidates fall on.
+
+    A row can only equal a candidate if it shares its day, so a load reads only
+    those days.  The semi join on the partition column lets Spark prune the other
+    day folders of a partitioned history table; rows without a poll time sit in the
+    null-day folder, which is read only when a candidate has no poll time.
+    """
+    days = with_history_partition(candidates).select(HISTORY_PARTITION).distinct()
+    h = history if HISTORY_PARTITION in history.columns else with_history_partition(history)
+    dated = h.join(days.where(F.col(HISTORY_PARTITION).isNotNull()), HISTORY_PARTITION, "left_semi")
+    if candidates.where(F.col("timestamp").isNull()).limit(1).count() == 0:
+        return dated
+    return dated.unionByName(h.where(F.col(HISTORY_PARTITION).isNull()))
+
+
 def new_rows(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """Distinct candidate rows equal to no history row (null-safe, NaN equal)."""
-    return candidates.select(*HISTORY_COLUMNS).subtract(history.select(*HISTORY_COLUMNS))
+    existing = touched_partitions(candidates, history)
+    return candidates.select(*HISTORY_COLUMNS).subtract(existing.select(*HISTORY_COLUMNS))
 
 
 def new_keys(candidates: DataFrame, history: DataFrame, keys=("symbol", "timestamp")) -> DataFrame:

@@ -16,9 +16,28 @@ from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table
 
 
-def _seed_history(spark: SparkSession, data_dir: str) -> str:
+def seed_history_table(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Create a history table folder, partitioned by the UTC day of the poll time."""
+    (history.with_history_partition(rows.select(*history.HISTORY_COLUMNS)).write
+     .partitionBy(history.HISTORY_PARTITION).parquet(target))
+
+
+def append_history(rows: DataFrame, target: str) -> None:
+    append_folder(history.with_history_partition(rows.select(*history.HISTORY_COLUMNS)), target,
+                  partition_by=[history.HISTORY_PARTITION])
+
+
+def read_history(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).select(*history.HISTORY_COLUMNS)
+
+
+def _seed_history(spark: SparkSession, data_dir: str, partitioned: bool = True) -> str:
     run = new_run_dir(spark, "history")
-    read_table(spark, data_dir, "quote_history").select(*history.HISTORY_COLUMNS).write.parquet(f"{run}/table")
+    rows = read_table(spark, data_dir, "quote_history")
+    if partitioned:
+        seed_history_table(spark, rows, f"{run}/table")
+    else:
+        rows.select(*history.HISTORY_COLUMNS).write.parquet(f"{run}/table")
     return f"{run}/table"
 
 
@@ -27,21 +46,21 @@ def load_quote_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _seed_history(spark, data_dir)
     rows = history.conform_history(read_table(spark, data_dir, "landed_quotes"))
     rows.printSchema()
-    append_folder(rows, target)
-    return spark.read.parquet(target)
+    append_history(rows, target)
+    return read_history(spark, target)
 
 
 def load_new_history_rows(spark: SparkSession, landed: DataFrame, target: str) -> None:
     """Append the converted landed rows that the history table lacks, once each."""
     existing = spark.read.parquet(target)
-    append_folder(history.new_rows(history.conform_history(landed), existing), target)
+    append_history(history.new_rows(history.conform_history(landed), existing), target)
 
 
 def load_quote_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only converted landed rows not yet in the history table."""
     target = _seed_history(spark, data_dir)
     load_new_history_rows(spark, read_table(spark, data_dir, "landed_quotes"), target)
-    return spark.read.parquet(target)
+    return read_history(spark, target)
 
 
 def merge_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +71,10 @@ def merge_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _seed_history(spark, data_dir)
     clean = cleaning.clean_quotes(read_table(spark, data_dir, "landed_quotes")).withColumnRenamed("ts", "timestamp")
     staged = f"{target}-staging"
-    history.new_keys(clean.select(*history.HISTORY_COLUMNS), spark.read.parquet(target)).write.parquet(staged)
-    append_folder(spark.read.parquet(staged), target)
-    return spark.read.parquet(target)
+    existing = history.touched_partitions(clean, spark.read.parquet(target))
+    history.new_keys(clean.select(*history.HISTORY_COLUMNS), existing).write.parquet(staged)
+    append_history(spark.read.parquet(staged), target)
+    return read_history(spark, target)
 
 
 def history_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +85,7 @@ def history_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the history table by one copy of each distinct row, in one catalog switch."""
     root = new_run_dir(spark, "history-dedupe")
-    register_folder(spark, "quote_history_table", _seed_history(spark, data_dir))
+    register_folder(spark, "quote_history_table", _seed_history(spark, data_dir, partitioned=False))
     repaired = history.dedupe_history(spark.table("quote_history_table"))
     publish_version(spark, "quote_history_table", repaired, root)
     return spark.table("quote_history_table")

@@ -23,7 +23,7 @@ from quotestream.functions.times import parse_quote_ts
 from quotestream.operators import history, responses
 from quotestream.operators.cleaning import first_per_key, usable_price
 from quotestream.session import new_run_dir
-from quotestream.sinks.tables import append_folder
+from quotestream.plans.history import append_history, read_history, seed_history_table
 from quotestream.sinks.topic import write_topic
 from quotestream.sources.tables import read_table
 from quotestream.streaming.landing import land_quotes_and_errors
@@ -74,7 +74,7 @@ def load(spark: SparkSession, folders: IngestFolders, counts: StageCounts) -> No
     existing = spark.read.parquet(folders.history)
     obs = Observation("load")
     fresh = history.new_rows(kept, existing).observe(obs, F.count(F.lit(1)).alias("appended"))
-    append_folder(fresh, folders.history)
+    append_history(fresh, folders.history)
     counts.add("load", obs)
 
 
@@ -90,7 +90,7 @@ def run_ingest(spark: SparkSession, polls: DataFrame, folders: IngestFolders) ->
 def run_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw polls through topic and landing into the history table; returns the table."""
     folders = IngestFolders.under(new_run_dir(spark, "ingest"))
-    read_table(spark, data_dir, "quote_history").select(*history.HISTORY_COLUMNS).write.parquet(folders.history)
+    seed_history_table(spark, read_table(spark, data_dir, "quote_history"), folders.history)
     counts = run_ingest(spark, read_table(spark, data_dir, "api_responses"), folders)
     print(f"ingest stage counts: {counts}")
-    return spark.read.parquet(folders.history)
+    return read_history(spark, folders.history)

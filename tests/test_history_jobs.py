@@ -28,12 +28,12 @@ def test_matches_reference_sql(spark, request, folder, name):
 
 def test_upsert_twice_equals_once(spark, sf001, tmp_path):
     target = str(tmp_path / "history")
-    read_table(spark, sf001, "quote_history").select(*hist.HISTORY_COLUMNS).write.parquet(target)
+    history.seed_history_table(spark, read_table(spark, sf001, "quote_history"), target)
     landed = read_table(spark, sf001, "landed_quotes")
     history.load_new_history_rows(spark, landed, target)
-    once = rows_of(spark.read.parquet(target))
+    once = rows_of(history.read_history(spark, target))
     history.load_new_history_rows(spark, landed, target)
-    assert_same_rows(rows_of(spark.read.parquet(target)), once)
+    assert_same_rows(rows_of(history.read_history(spark, target)), once)
 
 
 def test_dedupe_is_idempotent(spark, odd):

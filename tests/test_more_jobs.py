@@ -69,9 +69,9 @@ def test_partitioned_export_reads_back_by_date(spark, data_dir):
 
 def test_ingest_rerun_adds_nothing(spark, sf0001, tmp_path):
     folders = ingest.IngestFolders.under(str(tmp_path))
-    read_table(spark, sf0001, "quote_history").select(*history.history.HISTORY_COLUMNS).write.parquet(folders.history)
+    history.seed_history_table(spark, read_table(spark, sf0001, "quote_history"), folders.history)
     polls = read_table(spark, sf0001, "api_responses")
     ingest.run_ingest(spark, polls, folders)
-    once = rows_of(spark.read.parquet(folders.history))
+    once = rows_of(history.read_history(spark, folders.history))
     ingest.run_ingest(spark, polls, folders)
-    assert_same_rows(rows_of(spark.read.parquet(folders.history)), once)
+    assert_same_rows(rows_of(history.read_history(spark, folders.history)), once)
