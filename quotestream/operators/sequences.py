@@ -41,7 +41,7 @@ def with_previous(df: DataFrame, keys, order, cols, bucket: Column, prefix: str
     ``order`` must be unique within a key and ``bucket`` non-decreasing along it.
     """
     carried = list(dict.fromkeys([*order, *cols]))
-    d = df.withColumn(_B, bucket)
+    d = materialize(df.withColumn(_B, bucket), "sequence")
     last = d.groupBy(*keys, _B).agg(F.max_by(F.struct(*carried), F.struct(*order)).alias("_last"))
     carry = (last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B)))
              .where(F.col("_carry").isNotNull())
@@ -56,7 +56,7 @@ def with_previous(df: DataFrame, keys, order, cols, bucket: Column, prefix: str
 def with_running_max(df: DataFrame, keys, order, value: str, bucket: Column, name: str) -> DataFrame:
     """Add ``name`` = greatest ``value`` over the earlier rows of the key (strictly
     before the row in ``order``; nulls ignored; null when there is none)."""
-    d = df.withColumn(_B, bucket)
+    d = materialize(df.withColumn(_B, bucket), "sequence")
     per_bucket = d.groupBy(*keys, _B).agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, _B, F.max("_bmax").over(before).alias("_carry"))
@@ -87,7 +87,7 @@ def with_trailing_mean(df: DataFrame, keys, order, value: str, rows: int, bucket
     if k == 0:
         return (d.withColumn(mean, F.col("_lsum") / F.col("_lcnt"))
                 .withColumn(count, F.col("_lcnt").cast("int")).drop(*done))
-    d = materialize(d)
+    d = materialize(d, "sequence")
     # Tail rows of every bucket, numbered along the key's whole sequence of tails.
     tails = d.where(F.col("_rn") > F.col("_cnt") - k).select(*keys, _B, *order, value)
     tails = tails.withColumn("_t", F.row_number().over(Window.partitionBy(*keys).orderBy(_B, *order)) - 1)
@@ -139,7 +139,7 @@ def with_ema(df: DataFrame, keys, order, value: str, alpha: float, bucket: Colum
     read Arrow batches one at a time, so no bucket is materialised whole.
     """
     ship_python_code()
-    d = materialize(df.withColumn(_B, bucket))
+    d = materialize(df.withColumn(_B, bucket), "sequence")
     types = {f.name: f.dataType.simpleString() for f in d.schema.fields}
     key_ddl = ", ".join(f"`{k}` {types[k]}" for k in keys)
     group = [*keys, _B]

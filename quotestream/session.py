@@ -97,9 +97,12 @@ def ship_python_code() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["quotestream"])
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written
-    copy: later branches that reuse it read it instead of recomputing its lineage,
-    and a lost executor does not force a recompute from the source."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared folder and
+    continue from the written copy: branches that reuse it read it instead of
+    recomputing its lineage (computed once, unlike an unpersisted checkpoint), and a
+    lost executor does not force a recompute from the source."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
