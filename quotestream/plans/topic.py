@@ -128,3 +128,8 @@ def checkpoint_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets advanced per micro-batch and the time since the previous batch."""
     return progress.batch_throughput(read_table(spark, data_dir, "stream_offsets"))
+
+
+def landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw-topic partition: topic records against the landing folder's rows."""
+    return topic_reports.landing_reconcile(_topic(spark, data_dir), read_table(spark, data_dir, "landed_quotes"))

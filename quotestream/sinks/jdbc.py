@@ -21,6 +21,23 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict) -> None:
      .jdbc(url, table, properties=properties))
 
 
+def load_jdbc(spark: SparkSession, df: DataFrame, url: str, table: str, properties: dict,
+              keys=None) -> None:
+    """Load rows into the history table.
+
+    Without ``keys`` every row is appended (the plain load).  With ``keys`` the rows
+    are first reduced to one per key, then only keys absent from the target
+    (compared null-safely) are appended, so a rerun of the same load adds nothing.
+    """
+    if not keys:
+        append_jdbc(df, url, table, properties)
+        return
+    rows = df.dropDuplicates(list(keys))
+    existing = read_jdbc(spark, url, table, properties).select(*keys).distinct()
+    cond = [rows[k].eqNullSafe(existing[k]) for k in keys]
+    append_jdbc(rows.join(existing, cond, "left_anti"), url, table, properties)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, partitions: int = 1,
               partition_column: str | None = None, lower: int = 0, upper: int = 0) -> DataFrame:
     """Read a table; with ``partition_column`` the read is split into range scans."""

@@ -502,3 +502,21 @@ def ingest_history(data_dir):
 
     have = {key(h) for h in history}
     return history + [row for _, row in best.values() if key(row) not in have]
+
+
+def landing_reconcile(data_dir, topic="quotes.raw"):
+    on_topic = defaultdict(set)
+    for r in table(data_dir, "topic_messages"):
+        if r["topic"] == topic:
+            on_topic[r["partition"]].add(r["offset"])
+    landed = defaultdict(Counter)
+    for r in table(data_dir, "landed_quotes"):
+        landed[r["partition"]][r["offset"]] += 1
+    rows = []
+    for p in set(on_topic) | set(landed):
+        t, lc = on_topic[p], landed[p]
+        high = max(lc) if lc else None
+        rows.append((topic, p, len(t), sum(lc.values()), sum(1 for n in lc.values() if n > 1),
+                     sum(1 for o in lc if o not in t),
+                     sum(1 for o in t if o not in lc and high is not None and o <= high)))
+    return rows

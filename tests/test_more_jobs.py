@@ -75,3 +75,7 @@ def test_ingest_rerun_adds_nothing(spark, sf0001, tmp_path):
     once = rows_of(history.read_history(spark, folders.history))
     ingest.run_ingest(spark, polls, folders)
     assert_same_rows(rows_of(history.read_history(spark, folders.history)), once)
+
+
+def test_landing_reconcile(spark, data_dir):
+    assert_same_rows(rows_of(topic.landing_reconcile(spark, data_dir)), brute.landing_reconcile(data_dir))
