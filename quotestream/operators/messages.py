@@ -39,10 +39,15 @@ def decode_dynamic(messages: DataFrame) -> DataFrame:
     return evaluated(messages.select(*POSITION, fields.alias("fields"))).where(F.col("fields").isNotNull())
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Add ``text``, ``fields`` (top-level map) and ``kind``: malformed, error or quote."""
+def classify(messages: DataFrame, keep=None) -> DataFrame:
+    """Add ``text``, ``fields`` (top-level map) and ``kind``: malformed, error or quote.
+
+    ``keep`` names the input columns to carry (all by default); naming only the
+    needed ones lets the scan skip the others."""
     text = payload_text("value")
-    with_fields = evaluated(messages.withColumn("text", text).withColumn("fields", payload_map("text")))
+    carried = list(messages.columns if keep is None else keep)
+    base = messages.select(*carried, text.alias("text"))
+    with_fields = evaluated(base.withColumn("fields", payload_map("text")))
     return with_fields.withColumn(
         "kind",
         F.when(F.col("fields").isNull(), F.lit("malformed"))
@@ -56,7 +61,7 @@ def quote_records(messages: DataFrame, price_type: str = "double", keep=()) -> D
     Malformed, null and empty payloads count as quotes with all fields null, as the
     landing stream would store them.
     """
-    c = classify(messages).where(F.col("kind") != "error")
+    c = classify(messages, keep=[*POSITION, *keep]).where(F.col("kind") != "error")
     q = decode_landed_quote("text") if price_type == "float" else decode_quote("text")
     return c.select(*POSITION, *keep, q.alias("q")).select(
         *POSITION, *keep, *[F.col("q")[f].alias(f) for f in QUOTE_FIELDS])
@@ -64,7 +69,7 @@ def quote_records(messages: DataFrame, price_type: str = "double", keep=()) -> D
 
 def error_records(messages: DataFrame) -> DataFrame:
     """Records whose payload is an error message, with their error text kept whole."""
-    c = classify(messages).where(F.col("kind") == "error")
+    c = classify(messages, keep=[*POSITION, "broker_ts"]).where(F.col("kind") == "error")
     return c.select(*POSITION, "broker_ts",
                     F.col("fields")["symbol"].alias("symbol"),
                     F.col("fields")["error"].alias("error"))
@@ -72,7 +77,7 @@ def error_records(messages: DataFrame) -> DataFrame:
 
 def malformed_records(messages: DataFrame) -> DataFrame:
     """Records whose payload is not exactly one JSON object, with raw text and reason."""
-    c = classify(messages).where(F.col("kind") == "malformed")
+    c = classify(messages, keep=[*POSITION, "broker_ts", "value"]).where(F.col("kind") == "malformed")
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.length("value") == 0, F.lit("empty"))
               .otherwise(F.lit("not_object")))

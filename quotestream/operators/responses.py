@@ -15,15 +15,18 @@ from quotestream.functions.payloads import evaluated
 from quotestream.functions.times import utc_date, wall_clock_text
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add ``is_quote`` (usable quote body) to poll rows; the body is parsed once."""
-    return evaluated(responses.withColumn("is_quote", is_quote_response()))
+def with_outcome(responses: DataFrame, keep=None) -> DataFrame:
+    """Add ``is_quote`` (usable quote body) to poll rows; the body is parsed once.
+
+    ``keep`` names the columns to carry (all by default)."""
+    carried = list(responses.columns if keep is None else keep)
+    return evaluated(responses.select(*carried, is_quote_response().alias("is_quote")))
 
 
 def normalize_responses(responses: DataFrame) -> DataFrame:
     """Usable polls as quote rows: requested symbol with c, h, l, o as doubles."""
     b = body_prices("body")
-    return (with_outcome(responses).where("is_quote")
+    return (with_outcome(responses, ["response_id", "symbol", "body"]).where("is_quote")
             .select("response_id", "symbol", b["c"].alias("price"), b["h"].alias("high"),
                     b["l"].alias("low"), b["o"].alias("open")))
 
@@ -35,7 +38,7 @@ def error_text() -> F.Column:
 
 def mark_response_errors(responses: DataFrame) -> DataFrame:
     """Failed polls with their error message (tokens masked)."""
-    return (with_outcome(responses).where(~F.col("is_quote"))
+    return (with_outcome(responses, ["response_id", "symbol", "exception"]).where(~F.col("is_quote"))
             .select("response_id", "symbol", error_text().alias("error")))
 
 
@@ -51,7 +54,7 @@ def stamp_quote_times(responses: DataFrame, zones) -> DataFrame:
 
 def publish_messages(responses: DataFrame) -> DataFrame:
     """The message the producer publishes for every poll: a quote or an error."""
-    r = with_outcome(responses)
+    r = with_outcome(responses, ["response_id", "symbol", "body", "exception", "fetched_at"])
     b = body_prices("body")
     q = F.col("is_quote")
     return r.select(
@@ -84,7 +87,7 @@ def keyed_messages(messages: DataFrame, partitions: int) -> DataFrame:
 
 def response_status_summary(responses: DataFrame) -> DataFrame:
     """Poll outcomes per requested symbol and UTC day."""
-    r = with_outcome(responses)
+    r = with_outcome(responses, ["symbol", "fetched_at", "status", "exception"])
     g = r.groupBy("symbol", utc_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if("is_quote").alias("quotes"),
@@ -98,7 +101,7 @@ def poll_coverage_daily(responses: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per UTC day: active watch-list entries with and without a usable quote."""
     active = tickers.where(F.coalesce(F.col("active"), F.lit(False))).select("ticker_id").distinct()
     n_active = active.agg(F.count(F.lit(1)).alias("active_entries"))
-    r = with_outcome(responses).withColumn("day", utc_date("fetched_at"))
+    r = with_outcome(responses, ["ticker_id", "fetched_at"]).withColumn("day", utc_date("fetched_at"))
     days = r.select("day").distinct()
     covered = (r.where("is_quote").select("day", "ticker_id").distinct()
                .join(active, "ticker_id", "left_semi")
@@ -128,7 +131,7 @@ def response_latency_quantiles(responses: DataFrame, accuracy: int = 10000) -> D
 def exchange_daily_summary(responses: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per venue and UTC day: polls, usable quotes, failures and entries polled."""
     venues = tickers.select("ticker_id", "exchange")
-    r = with_outcome(responses).join(venues, "ticker_id", "left")
+    r = with_outcome(responses, ["ticker_id", "fetched_at"]).join(venues, "ticker_id", "left")
     g = r.groupBy("exchange", utc_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("polls"), F.count_if("is_quote").alias("quotes"),
         F.count_distinct("ticker_id").alias("entries"))
