@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotestream.functions.payloads import PRICE_FIELDS, decode_quote, evaluated, payload_text
 from quotestream.functions.times import parse_quote_ts
+from quotestream.session import materialize
 
 _INF = float("inf")
 
@@ -79,7 +80,9 @@ def quarantine_landed(landed: DataFrame) -> DataFrame:
     task sorting it.
     """
     rows = with_poll_ts(landed).withColumn("_rid", F.monotonically_increasing_id())
-    rows = evaluated(rows.withColumn("reason", invalid_reason(rows)))
+    # Written once, so both branches below see the same row ids even if a task is
+    # recomputed after an executor loss.
+    rows = materialize(evaluated(rows.withColumn("reason", invalid_reason(rows))), "quarantine-rows")
     out_cols = ["symbol", "timestamp", "price", "partition", "offset", "reason"]
     bad = rows.where(F.col("reason").isNotNull()).select(*out_cols)
     good = rows.where(F.col("reason").isNull())

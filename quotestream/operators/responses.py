@@ -100,13 +100,13 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
 def poll_coverage_daily(responses: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per UTC day: active watch-list entries with and without a usable quote."""
     active = tickers.where(F.coalesce(F.col("active"), F.lit(False))).select("ticker_id").distinct()
-    n_active = active.agg(F.count(F.lit(1)).alias("active_entries"))
+    n_active = active.count()
     r = with_outcome(responses, ["ticker_id", "fetched_at"]).withColumn("day", utc_date("fetched_at"))
     days = r.select("day").distinct()
     covered = (r.where("is_quote").select("day", "ticker_id").distinct()
                .join(active, "ticker_id", "left_semi")
                .groupBy("day").agg(F.count(F.lit(1)).alias("covered")))
-    j = days.join(covered, "day", "left").crossJoin(n_active)
+    j = days.join(covered, "day", "left").withColumn("active_entries", F.lit(n_active).cast("bigint"))
     c = F.coalesce(F.col("covered"), F.lit(0))
     return j.select("day", "active_entries", c.alias("covered"),
                     (F.col("active_entries") - c).alias("uncovered"),

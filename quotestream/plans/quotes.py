@@ -114,6 +114,9 @@ def parse_quote_timestamps(spark: SparkSession, data_dir: str, zones=("UTC", "Am
     from quotestream.functions.times import parse_quote_ts
 
     landed = read_table(spark, data_dir, "landed_quotes").select("partition", "offset", "timestamp")
-    zone_df = spark.createDataFrame([(z,) for z in zones], "tz string")
-    return landed.crossJoin(F.broadcast(zone_df)).select(
-        "partition", "offset", "tz", "timestamp", parse_quote_ts("timestamp", F.col("tz")).alias("ts"))
+    out = None
+    for tz in zones:
+        part = landed.select("partition", "offset", F.lit(tz).alias("tz"), "timestamp",
+                             parse_quote_ts("timestamp", tz).alias("ts"))
+        out = part if out is None else out.unionByName(part)
+    return out
