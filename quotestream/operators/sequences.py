@@ -72,9 +72,10 @@ def with_trailing_mean(df: DataFrame, keys, order, value: str, rows: int, bucket
     preceding rows of the key in ``order``.
 
     Inside a bucket a bounded row frame does the work.  The first ``rows - 1`` rows
-    of a bucket also need the tail of the sequence before it; that tail comes from
-    the last ``rows - 1`` rows of each bucket (a small table), gathered per bucket
-    with an equi-join on tail positions, so no pairs are enumerated.
+    of a bucket also need the values just before the bucket.  Those come from the
+    tail table (the last ``rows - 1`` rows of every bucket, a small table): along a
+    key's tails, the ``rows - 1`` tail rows before a bucket's first tail row are
+    exactly the values preceding the bucket, gathered by a bounded row frame.
     """
     k = rows - 1
     d = df.withColumn(_B, bucket)
@@ -88,38 +89,22 @@ def with_trailing_mean(df: DataFrame, keys, order, value: str, rows: int, bucket
         return (d.withColumn(mean, F.col("_lsum") / F.col("_lcnt"))
                 .withColumn(count, F.col("_lcnt").cast("int")).drop(*done))
     d = materialize(d, "sequence")
-    # Tail rows of every bucket, numbered along the key's whole sequence of tails.
-    tails = d.where(F.col("_rn") > F.col("_cnt") - k).select(*keys, _B, *order, value)
-    tails = tails.withColumn("_t", F.row_number().over(Window.partitionBy(*keys).orderBy(_B, *order)) - 1)
-    # Number of tail rows before each bucket: the halo of bucket b is tails
-    # [K_b - k, K_b - 1].  Every bucket holds at least one tail row, so K_b rises.
-    starts = (tails.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_tc"))
-              .withColumn("_K", F.sum("_tc").over(
-                  Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)))
-              .where(F.col("_K").isNotNull())
-              .select(*keys, F.col(_B).alias("_target"), "_K"))
-    halo = (tails.select(*keys, "_t", value, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_j"))
-            .withColumn("_K", F.col("_t") + F.col("_j"))
-            .join(starts, [*keys, "_K"])
-            .select(*keys, F.col("_target").alias(_B), F.col("_j").alias("_pos"), value))
-    # Suffix sums of each bucket's halo: _hs[i] = sum of the i rows nearest the bucket.
-    suffix = halo.groupBy(*keys, _B).agg(
-        F.sort_array(F.collect_list(F.struct("_pos", value))).alias("_h"))
-    suffix = suffix.select(
-        *keys, _B,
-        F.transform(F.sequence(F.lit(1), F.lit(k)),
-                    lambda i: F.aggregate(F.filter("_h", lambda h: h["_pos"] <= i), F.lit(0.0),
-                                          lambda acc, h: acc + h[value])).alias("_hs"),
-        F.transform(F.sequence(F.lit(1), F.lit(k)),
-                    lambda i: F.size(F.filter("_h", lambda h: h["_pos"] <= i))).alias("_hc"))
-    out = d.join(suffix, [*keys, _B], "left")
-    head = (F.col("_rn") <= k) & F.col("_hs").isNotNull()
-    need = (F.lit(rows) - F.col("_rn")).cast("int")
-    xs = F.when(head, F.element_at("_hs", need)).otherwise(F.lit(0.0))
-    xc = F.when(head, F.element_at("_hc", need)).otherwise(F.lit(0))
+    first_tail = F.greatest(F.col("_cnt") - k + 1, F.lit(1))
+    tails = d.where(F.col("_rn") >= first_tail).select(*keys, _B, *order, value, "_rn", "_cnt")
+    along = Window.partitionBy(*keys).orderBy(_B, *order).rowsBetween(-k, -1)
+    halos = (tails.withColumn("_halo", F.collect_list(value).over(along))
+             .where(F.col("_rn") == first_tail)
+             .select(*keys, _B, "_halo"))
+    out = d.join(halos, [*keys, _B], "left")
+    # The row at position rn of its bucket takes the last (rows - rn) halo values.
+    take = F.least(F.lit(rows) - F.col("_rn"), F.size("_halo"))
+    picked = F.slice("_halo", F.size("_halo") - take + 1, take)
+    head = (F.col("_rn") <= k) & F.col("_halo").isNotNull() & (take > 0)
+    xs = F.when(head, F.aggregate(picked, F.lit(0.0), lambda acc, v: acc + v)).otherwise(F.lit(0.0))
+    xc = F.when(head, take).otherwise(F.lit(0))
     return (out.withColumn(mean, (F.col("_lsum") + xs) / (F.col("_lcnt") + xc))
             .withColumn(count, (F.col("_lcnt") + xc).cast("int"))
-            .drop(*done, "_hs", "_hc"))
+            .drop(*done, "_halo"))
 
 
 def _ema_step(level, price: float, alpha: float) -> float:
