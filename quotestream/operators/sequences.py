@@ -107,99 +107,53 @@ def with_trailing_mean(df: DataFrame, keys, order, value: str, rows: int, bucket
             .drop(*done, "_halo"))
 
 
-def _ema_step(level, price: float, alpha: float) -> float:
-    """One EMA step; a key's first row (no level yet) takes its own price."""
-    return price if level is None else alpha * price + (1.0 - alpha) * level
-
-
 def with_ema(df: DataFrame, keys, order, value: str, alpha: float, bucket: Column,
-             name: str = "ema") -> DataFrame:
+             name: str = "ema", block: int = 512) -> DataFrame:
     """Add the exponential moving average of ``value`` along ``order`` per key:
     first row = its value, then ``alpha * value + (1 - alpha) * previous``.
 
-    Pass 1 streams every bucket, sorted within its partition, and summarises it
-    (rows m, level reached from 0, level reached when the bucket opens the key).  A
-    per-key scan of that small table gives each bucket's opening level, and pass 2
-    streams the buckets again, running the recurrence from that level.  Both passes
-    read Arrow batches one at a time, so no bucket is materialised whole.
+    Each bucket is cut into blocks of at most ``block`` rows.  Inside a block the
+    recurrence has a closed form over window functions: with ``d = 1 - alpha`` and
+    ``S_r = sum(value_i * d^-i)`` over the block's first r rows,
+    ``ema_r = d^r * (level + alpha * S_r)``, where ``level`` is the EMA before the
+    block (or the block's first value when it opens the key).  The block size keeps
+    ``d^-r`` far from overflow.  A per-key scan of the block summaries (one row per
+    block) chains the levels: ``level_next = d^m * level + alpha * d^m * S_m``.
     """
     ship_python_code()
-    d = materialize(df.withColumn(_B, bucket), "sequence")
-    types = {f.name: f.dataType.simpleString() for f in d.schema.fields}
-    key_ddl = ", ".join(f"`{k}` {types[k]}" for k in keys)
-    group = [*keys, _B]
     decay = 1.0 - alpha
+    d = df.withColumn(_B, bucket)
+    in_bucket = Window.partitionBy(*keys, _B).orderBy(*order)
+    d = d.withColumn("_blk", F.floor((F.row_number().over(in_bucket) - 1) / block).cast("bigint"))
+    group = [*keys, _B, "_blk"]
+    in_block = Window.partitionBy(*group).orderBy(*order)
+    running = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    d = (d.withColumn("_r", F.row_number().over(in_block))
+         .withColumn("_s", F.sum(F.col(value) * F.pow(F.lit(decay), -F.col("_r"))).over(running))
+         .withColumn("_p1", F.first(value).over(running)))
+    d = materialize(d, "sequence")
 
-    def summarise(batches):
-        cur, m, zero, opening = None, 0, 0.0, None
-        out = {c: [] for c in [*group, "_m", "_z", "_f"]}
-
-        def flush():
-            for c, v in zip(group, cur):
-                out[c].append(v)
-            out["_m"].append(m)
-            out["_z"].append(zero)
-            out["_f"].append(opening)
-
-        for pdf in batches:
-            gk = list(zip(*[pdf[c].tolist() for c in group]))
-            prices = pdf[value].to_numpy(dtype="float64")
-            for g, p in zip(gk, prices):
-                if g != cur:
-                    if cur is not None:
-                        flush()
-                    cur, m, zero, opening = g, 0, 0.0, None
-                m += 1
-                zero = alpha * p + decay * zero
-                opening = _ema_step(opening, p, alpha)
-            if len(out["_m"]) >= 10000:
-                yield pd.DataFrame(out)
-                out = {c: [] for c in out}
-        if cur is not None:
-            flush()
-        yield pd.DataFrame(out)
-
-    summary = (d.select(*group, *order, value).repartition(*group).sortWithinPartitions(*group, *order)
-               .mapInPandas(summarise, f"{key_ddl}, {_B} bigint, _m bigint, _z double, _f double"))
+    summary = d.groupBy(*group).agg(F.max_by(F.struct("_r", "_s", "_p1"), "_r").alias("_last")).select(
+        *group, F.col("_last._r").alias("_m"), F.col("_last._s").alias("_sm"), F.col("_last._p1").alias("_p1"))
+    types = {f.name: f.dataType.simpleString() for f in summary.schema.fields}
+    key_ddl = ", ".join(f"`{k}` {types[k]}" for k in group)
 
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(_B, kind="mergesort")
-        starts = [np.nan]
-        level = pdf["_f"].iloc[0]
-        for m, z in zip(pdf["_m"].iloc[1:], pdf["_z"].iloc[1:]):
-            starts.append(level)
-            level = decay ** int(m) * level + z
+        pdf = pdf.sort_values([_B, "_blk"], kind="mergesort")
+        levels, level = [], None
+        for m, sm, p1 in zip(pdf["_m"], pdf["_sm"], pdf["_p1"]):
+            levels.append(np.nan if level is None else level)
+            start = p1 if level is None else level
+            level = decay ** int(m) * (start + alpha * sm)
         out = pdf[group].copy()
-        out["_start"] = starts
+        out["_level"] = levels
         return out
 
-    opening = summary.groupBy(*keys).applyInPandas(chain, f"{key_ddl}, {_B} bigint, _start double")
-
-    out_schema = d.schema.add(name, "double")
-    out_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_schema.fields)
-    names = [f.name for f in out_schema.fields]
-
-    def run(batches):
-        cur, level = None, None
-        for pdf in batches:
-            gk = list(zip(*[pdf[c].tolist() for c in group]))
-            prices = pdf[value].to_numpy(dtype="float64")
-            is_start = pdf["_is_start"].to_numpy(dtype=bool)
-            starts = pdf["_start"].to_numpy(dtype="float64")
-            ema = np.full(len(pdf), np.nan)
-            for i, g in enumerate(gk):
-                if g != cur:
-                    cur, level = g, None
-                if is_start[i]:
-                    level = None if np.isnan(starts[i]) else float(starts[i])
-                    continue
-                level = _ema_step(level, prices[i], alpha)
-                ema[i] = level
-            pdf = pdf.assign(**{name: ema})
-            yield pdf.loc[~is_start, names]
-
-    marked = d.withColumn("_is_start", F.lit(False)).withColumn("_start", F.lit(None).cast("double"))
-    starts = opening.withColumn("_is_start", F.lit(True))
-    u = marked.unionByName(starts, allowMissingColumns=True)
-    u = u.repartition(*group).sortWithinPartitions(*group, F.col("_is_start").desc(), *order)
-    return u.mapInPandas(run, out_ddl).drop(_B)
+    levels = summary.groupBy(*keys).applyInPandas(chain, f"{key_ddl}, _level double")
+    j = d.join(levels, group, "left")
+    scale = F.pow(F.lit(decay), F.col("_r"))
+    opening = F.col("_level").isNull()
+    ema = (F.when(opening & (F.col("_r") == 1), F.col(value).cast("double"))
+           .when(opening, scale * (F.col("_p1") + F.lit(alpha) * F.col("_s")))
+           .otherwise(scale * (F.col("_level") + F.lit(alpha) * F.col("_s"))))
+    return j.withColumn(name, ema).drop(_B, "_blk", "_r", "_s", "_p1", "_level")
