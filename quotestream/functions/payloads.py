@@ -38,14 +38,23 @@ def payload_map(text="text") -> Column:
     return F.from_json(_col(text), "map<string,string>")
 
 
+def payload_keys(text="text") -> Column:
+    """Top-level keys of a JSON-object payload, or null when it is not one object.
+
+    The key scan skips building values; payloads it cannot read (malformed ones, and
+    objects holding a bare ``NaN``, which the key scan rejects) fall back to the map
+    parse, which accepts ``NaN``."""
+    return F.coalesce(F.json_object_keys(_col(text)), F.map_keys(payload_map(text)))
+
+
 def is_object_payload(text="text") -> Column:
     """True when the payload is exactly one JSON object (``{}`` included)."""
-    return payload_map(text).isNotNull()
+    return payload_keys(text).isNotNull()
 
 
 def is_error_payload(text="text") -> Column:
     """True when the payload is a JSON object with a top-level key ``error``."""
-    return F.coalesce(F.map_contains_key(payload_map(text), F.lit("error")), F.lit(False))
+    return F.coalesce(F.array_contains(payload_keys(text), F.lit("error")), F.lit(False))
 
 
 def decode_quote(text="text") -> Column:

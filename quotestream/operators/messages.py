@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.functions.payloads import (
-    QUOTE_FIELDS, decode_landed_quote, decode_quote, dynamic_fields, evaluated, payload_map, payload_text,
+    QUOTE_FIELDS, decode_landed_quote, decode_quote, dynamic_fields, evaluated, payload_keys, payload_map,
+    payload_text,
 )
 
 POSITION = ["topic", "partition", "offset"]
@@ -39,20 +40,26 @@ def decode_dynamic(messages: DataFrame) -> DataFrame:
     return evaluated(messages.select(*POSITION, fields.alias("fields"))).where(F.col("fields").isNotNull())
 
 
-def classify(messages: DataFrame, keep=None) -> DataFrame:
-    """Add ``text``, ``fields`` (top-level map) and ``kind``: malformed, error or quote.
+def classify(messages: DataFrame, keep=None, with_fields: bool = True) -> DataFrame:
+    """Add ``text``, ``kind`` (malformed, error or quote) and, with ``with_fields``,
+    ``fields``: the top-level key -> text map.
 
     ``keep`` names the input columns to carry (all by default); naming only the
     needed ones lets the scan skip the others."""
     text = payload_text("value")
     carried = list(messages.columns if keep is None else keep)
     base = messages.select(*carried, text.alias("text"))
-    with_fields = evaluated(base.withColumn("fields", payload_map("text")))
-    return with_fields.withColumn(
-        "kind",
-        F.when(F.col("fields").isNull(), F.lit("malformed"))
-        .when(F.map_contains_key("fields", F.lit("error")), F.lit("error"))
-        .otherwise(F.lit("quote")))
+    if with_fields:
+        base = base.withColumn("fields", payload_map("text"))
+        keys = F.map_keys("fields")
+    else:
+        base = base.withColumn("_keys", payload_keys("text"))
+        keys = F.col("_keys")
+    kind = (F.when(keys.isNull(), F.lit("malformed"))
+            .when(F.array_contains(keys, F.lit("error")), F.lit("error"))
+            .otherwise(F.lit("quote")))
+    out = evaluated(base.withColumn("kind", kind))
+    return out if with_fields else out.drop("_keys")
 
 
 def quote_records(messages: DataFrame, price_type: str = "double", keep=()) -> DataFrame:
@@ -61,7 +68,7 @@ def quote_records(messages: DataFrame, price_type: str = "double", keep=()) -> D
     Malformed, null and empty payloads count as quotes with all fields null, as the
     landing stream would store them.
     """
-    c = classify(messages, keep=[*POSITION, *keep]).where(F.col("kind") != "error")
+    c = classify(messages, keep=[*POSITION, *keep], with_fields=False).where(F.col("kind") != "error")
     q = decode_landed_quote("text") if price_type == "float" else decode_quote("text")
     return c.select(*POSITION, *keep, q.alias("q")).select(
         *POSITION, *keep, *[F.col("q")[f].alias(f) for f in QUOTE_FIELDS])
@@ -77,7 +84,8 @@ def error_records(messages: DataFrame) -> DataFrame:
 
 def malformed_records(messages: DataFrame) -> DataFrame:
     """Records whose payload is not exactly one JSON object, with raw text and reason."""
-    c = classify(messages, keep=[*POSITION, "broker_ts", "value"]).where(F.col("kind") == "malformed")
+    c = (classify(messages, keep=[*POSITION, "broker_ts", "value"], with_fields=False)
+         .where(F.col("kind") == "malformed"))
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.length("value") == 0, F.lit("empty"))
               .otherwise(F.lit("not_object")))
