@@ -40,16 +40,25 @@ def minute_bars_stream(messages: DataFrame, watermark: str = "1 minute", every:
 
 
 def latest_quotes_stream(messages: DataFrame) -> DataFrame:
-    """Newest valid quote per symbol; ties on poll time go to the lowest position."""
+    """Newest valid quote per symbol; ties on poll time go to the lowest position.
+
+    The state holds one row per symbol, so it stays bounded without a watermark and
+    late records still count."""
     v = valid_topic_quotes(messages)
     order = F.struct((-F.unix_micros("ts")).alias("t"), "topic", "partition", "offset")
     best = F.min_by(F.struct("ts", *PRICE_FIELDS), order)
     return v.groupBy("symbol").agg(best.alias("_b")).select("symbol", "_b.*")
 
 
-def error_count_stream(messages: DataFrame, every: str = "5 minutes") -> DataFrame:
-    """Error messages per symbol and tumbling window of log time."""
+def error_count_stream(messages: DataFrame, every: str = "5 minutes", watermark: str | None = None) -> DataFrame:
+    """Error messages per symbol and tumbling window of log time.
+
+    Without ``watermark`` every window stays open (late records count, state grows
+    with time); with one, windows older than the watermark are finalised and their
+    state dropped."""
     e = error_records(messages)
+    if watermark:
+        e = e.withWatermark("broker_ts", watermark)
     g = e.groupBy("symbol", F.window("broker_ts", every).alias("w")).agg(F.count(F.lit(1)).alias("errors"))
     return g.select("symbol", F.col("w.start").alias("window_start"), "errors")
 
