@@ -108,3 +108,16 @@ def test_timed_landing_stops(spark, sf0001):
     total = spark.read.parquet(table_path(sf0001, "topic_messages")).count()
     assert 0 <= landed.count() <= total
     assert landed.select(F.countDistinct("topic", "partition", "offset")).first()[0] == landed.count()
+
+
+def test_landing_partitioned_by_date_prunes_and_keeps_rows(spark, sf001, tmp_path):
+    source = table_path(sf001, "topic_messages")
+    landing.land_stream(spark, source, str(tmp_path / "data"), str(tmp_path / "cp"),
+                        output_files=2, partition_by_date=True)
+    landed = spark.read.parquet(str(tmp_path / "data"))
+    expected = messages.decode_quotes(topic._topic(spark, sf001), "float", keep=())
+    assert_same_rows(rows_of(landed.drop("trade_date")), rows_of(expected))
+    day = landed.where("trade_date IS NOT NULL").select("trade_date").first()[0]
+    one_day = landed.where(F.col("trade_date") == F.lit(day))
+    assert "PartitionFilters: [isnotnull(trade_date" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert one_day.count() == landed.where(F.col("trade_date") == F.lit(day)).count() > 0
