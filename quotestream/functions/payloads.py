@@ -62,6 +62,20 @@ def decode_quote(text="text") -> Column:
     return F.from_json(_col(text), QUOTE_SCHEMA)
 
 
+#: Quote fields with the symbol kept as a variant, so its JSON type can be checked.
+TYPED_SYMBOL_SCHEMA = ("symbol VARIANT, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, "
+                       "timestamp STRING")
+
+
+def decode_quote_typed_symbol(text="text") -> Column:
+    """Struct of the quote fields where ``symbol`` is text only when the payload holds
+    it as a JSON string (a number, literal or nested value gives null); one parse."""
+    q = F.from_json(_col(text), TYPED_SYMBOL_SCHEMA)
+    symbol = F.when(F.schema_of_variant(q["symbol"]) == "STRING", q["symbol"].cast("string"))
+    return F.struct(symbol.alias("symbol"), *[q[p].alias(p) for p in PRICE_FIELDS],
+                    q["timestamp"].alias("timestamp"))
+
+
 def decode_landed_quote(text="text") -> Column:
     """Struct of the six quote fields with prices rounded to 32-bit floats, the
     landing folder's schema."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.payloads import PRICE_FIELDS, decode_quote, evaluated, payload_text
+from quotestream.functions.payloads import PRICE_FIELDS, decode_quote_typed_symbol, evaluated, payload_text
 from quotestream.functions.times import parse_quote_ts
 from quotestream.session import materialize
 
@@ -94,19 +94,22 @@ def quarantine_landed(landed: DataFrame) -> DataFrame:
 
 
 def decode_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts")) -> DataFrame:
-    """Topic records decoded as quotes with ``ts`` (records of other shapes decode to
-    null fields and fail the usability checks later)."""
-    q = decode_quote(payload_text("value"))
+    """Topic records decoded as quotes with ``ts``.  The symbol counts only when the
+    payload holds it as a JSON string; records of other shapes decode to null fields
+    and fail the usability checks later."""
+    q = decode_quote_typed_symbol(payload_text("value"))
     return (messages.select(*keep, q.alias("q"))
             .select(*keep, *[F.col("q")[f].alias(f) for f in ["symbol", *PRICE_FIELDS, "timestamp"]])
             .withColumn("ts", parse_quote_ts("timestamp")))
 
 
 def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts")) -> DataFrame:
-    """Topic records that are usable quotes: symbol, poll time and a finite price > 0.
+    """Topic records that are usable quotes: a text symbol, a readable poll time and a
+    finite price > 0.
 
-    Error payloads have no price and malformed payloads decode to nulls, so both
-    drop out.  Repeated payloads are kept; see :func:`clean_topic_quotes`.
+    Error payloads have no price, malformed payloads decode to nulls and numeric
+    symbols are not text, so all drop out.  Repeated payloads are kept; see
+    :func:`clean_topic_quotes`.
     """
     return (evaluated(decode_topic_quotes(messages, keep))
             .where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price")))

@@ -115,7 +115,7 @@ def valid_quotes(data_dir):
         if obj is None or "error" in obj:
             continue
         ts = poll_time(q["timestamp"])
-        if q["symbol"] is not None and ts is not None and usable(q["price"]):
+        if type(obj.get("symbol")) is str and ts is not None and usable(q["price"]):
             out.append((rec, q, ts))
     return out
 
