@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 #: The six quote fields of a message, with full-precision prices.
 QUOTE_FIELDS = ["symbol", "price", "high", "low", "open", "timestamp"]
 PRICE_FIELDS = ["price", "high", "low", "open"]
-QUOTE_SCHEMA = "symbol STRING, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, timestamp STRING"
+# The timestamp is read as a variant so that only a JSON string counts as poll-time
+# text (a number or literal there is another JSON type and decodes to null).
+QUOTE_SCHEMA = "symbol STRING, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, timestamp VARIANT"
 
 # Non-finite numbers that the JSON reader accepts unquoted; the map parse renders
 # them as quoted strings, so they are unquoted again to show them as written.
@@ -57,23 +59,28 @@ def is_error_payload(text="text") -> Column:
     return F.coalesce(F.array_contains(payload_keys(text), F.lit("error")), F.lit(False))
 
 
+def _text_only(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+
+
 def decode_quote(text="text") -> Column:
-    """Struct of the six quote fields with double prices (NaN kept)."""
-    return F.from_json(_col(text), QUOTE_SCHEMA)
+    """Struct of the six quote fields with double prices (NaN kept); one parse."""
+    q = F.from_json(_col(text), QUOTE_SCHEMA)
+    return F.struct(q["symbol"].alias("symbol"), *[q[p].alias(p) for p in PRICE_FIELDS],
+                    _text_only(q["timestamp"]).alias("timestamp"))
 
 
 #: Quote fields with the symbol kept as a variant, so its JSON type can be checked.
 TYPED_SYMBOL_SCHEMA = ("symbol VARIANT, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, "
-                       "timestamp STRING")
+                       "timestamp VARIANT")
 
 
 def decode_quote_typed_symbol(text="text") -> Column:
     """Struct of the quote fields where ``symbol`` is text only when the payload holds
     it as a JSON string (a number, literal or nested value gives null); one parse."""
     q = F.from_json(_col(text), TYPED_SYMBOL_SCHEMA)
-    symbol = F.when(F.schema_of_variant(q["symbol"]) == "STRING", q["symbol"].cast("string"))
-    return F.struct(symbol.alias("symbol"), *[q[p].alias(p) for p in PRICE_FIELDS],
-                    q["timestamp"].alias("timestamp"))
+    return F.struct(_text_only(q["symbol"]).alias("symbol"), *[q[p].alias(p) for p in PRICE_FIELDS],
+                    _text_only(q["timestamp"]).alias("timestamp"))
 
 
 def decode_landed_quote(text="text") -> Column:

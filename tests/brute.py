@@ -100,8 +100,7 @@ def decoded(rec):
     return obj, dict(symbol=as_string_field(obj.get("symbol")),
                      price=as_number(obj.get("price")), high=as_number(obj.get("high")),
                      low=as_number(obj.get("low")), open=as_number(obj.get("open")),
-                     timestamp=obj.get("timestamp") if isinstance(obj.get("timestamp"), str)
-                     else as_text(obj.get("timestamp")))
+                     timestamp=obj.get("timestamp") if type(obj.get("timestamp")) is str else None)
 
 
 def usable(price):
