@@ -6,7 +6,7 @@ functions, so it stays inside whole-stage code generation on the executors.
 
 from quotestream.functions.payloads import (  # noqa: F401
     QUOTE_FIELDS, decode_quote, decode_landed_quote, dynamic_fields, is_error_payload,
-    is_object_payload, payload_map, payload_text,
+    is_object_payload, parse_quote, payload_keys, payload_map, payload_text, quote_columns, with_quote_fields,
 )
 from quotestream.functions.times import parse_quote_ts, utc_date, utc_hour, wall_clock_text  # noqa: F401
 from quotestream.functions.responses import (  # noqa: F401

@@ -63,35 +63,50 @@ def _text_only(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
-def decode_quote(text="text") -> Column:
-    """Struct of the six quote fields with double prices (NaN kept); one parse."""
-    q = F.from_json(_col(text), QUOTE_SCHEMA)
-    return F.struct(q["symbol"].alias("symbol"), *[q[p].alias(p) for p in PRICE_FIELDS],
-                    _text_only(q["timestamp"]).alias("timestamp"))
-
-
 #: Quote fields with the symbol kept as a variant, so its JSON type can be checked.
 TYPED_SYMBOL_SCHEMA = ("symbol VARIANT, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, "
                        "timestamp VARIANT")
 
 
-def decode_quote_typed_symbol(text="text") -> Column:
-    """Struct of the quote fields where ``symbol`` is text only when the payload holds
-    it as a JSON string (a number, literal or nested value gives null); one parse."""
-    q = F.from_json(_col(text), TYPED_SYMBOL_SCHEMA)
-    return F.struct(_text_only(q["symbol"]).alias("symbol"), *[q[p].alias(p) for p in PRICE_FIELDS],
-                    _text_only(q["timestamp"]).alias("timestamp"))
+def parse_quote(text="text", typed_symbol: bool = False) -> Column:
+    """The payload parsed once into the quote schema (select it as a column, then take
+    its fields with :func:`quote_columns`)."""
+    return F.from_json(_col(text), TYPED_SYMBOL_SCHEMA if typed_symbol else QUOTE_SCHEMA)
+
+
+def quote_columns(parsed, price_type: str = "double", typed_symbol: bool = False) -> list:
+    """The six quote fields of a parsed-quote column.
+
+    ``typed_symbol`` keeps the symbol only when it is a JSON string; otherwise a JSON
+    number gives its digits.  ``price_type="float"`` rounds prices to 32 bits.
+    """
+    q = _col(parsed)
+    symbol = _text_only(q["symbol"]) if typed_symbol else q["symbol"]
+    prices = [(q[p].cast("float") if price_type == "float" else q[p]).alias(p) for p in PRICE_FIELDS]
+    return [symbol.alias("symbol"), *prices, _text_only(q["timestamp"]).alias("timestamp")]
+
+
+def with_quote_fields(df, text, keep, price_type: str = "double", typed_symbol: bool = False):
+    """``keep`` columns plus the six quote fields decoded from ``text``.
+
+    The parse is selected as one column before its fields are taken: extracting the
+    fields straight from the parse lets the optimizer split it into one parse per
+    field."""
+    keep = list(keep)
+    parsed = df.select(*keep, parse_quote(text, typed_symbol).alias("_quote"))
+    return parsed.select(*keep, *quote_columns("_quote", price_type, typed_symbol))
+
+
+def decode_quote(text="text") -> Column:
+    """Struct of the six quote fields with double prices (NaN kept), as one column
+    expression; jobs use :func:`with_quote_fields`, which parses once."""
+    return F.struct(*quote_columns(parse_quote(text)))
 
 
 def decode_landed_quote(text="text") -> Column:
     """Struct of the six quote fields with prices rounded to 32-bit floats, the
-    landing folder's schema."""
-    q = decode_quote(text)
-    return F.struct(
-        q["symbol"].alias("symbol"),
-        *[q[p].cast("float").alias(p) for p in PRICE_FIELDS],
-        q["timestamp"].alias("timestamp"),
-    )
+    landing folder's schema, as one column expression."""
+    return F.struct(*quote_columns(parse_quote(text), "float"))
 
 
 def evaluated(df):

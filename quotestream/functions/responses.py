@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotestream.functions.payloads import payload_keys
+
 #: Error text the producer publishes for an unusable response.
 INVALID_RESPONSE = "Invalid API response"
 
@@ -27,17 +29,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def body_map(body="body") -> Column:
-    return F.from_json(_col(body), "map<string,string>")
+def has_body_keys(keys) -> Column:
+    """True when a key array (null for a body that is not one JSON object) holds all
+    of ``c``, ``h``, ``l`` and ``o``."""
+    k = _col(keys)
+    return F.coalesce(F.forall(F.array(*[F.lit(x) for x in BODY_KEYS]), lambda x: F.array_contains(k, x)),
+                      F.lit(False))
 
 
-def is_quote_response(status="status", body="body", exception="exception") -> Column:
-    """True for a poll that carries a usable quote body."""
-    m = body_map(body)
-    has_keys = F.lit(True)
-    for key in BODY_KEYS:
-        has_keys = has_keys & F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
-    return (_col(exception).isNull() & F.coalesce(_col(status) == 200, F.lit(False)) & has_keys)
+def is_quote_response(status="status", body="body", exception="exception", keys=None) -> Column:
+    """True for a poll that carries a usable quote body.  ``keys`` may name an
+    already computed key array of the body."""
+    body_keys = payload_keys(body) if keys is None else _col(keys)
+    return (_col(exception).isNull() & F.coalesce(_col(status) == 200, F.lit(False))
+            & has_body_keys(body_keys))
 
 
 def body_prices(body="body") -> Column:

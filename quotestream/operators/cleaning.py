@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.payloads import PRICE_FIELDS, decode_quote_typed_symbol, evaluated, payload_text
+from quotestream.functions.payloads import PRICE_FIELDS, evaluated, payload_text, with_quote_fields
 from quotestream.functions.times import parse_quote_ts
 from quotestream.session import materialize
 
@@ -97,9 +97,7 @@ def decode_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset
     """Topic records decoded as quotes with ``ts``.  The symbol counts only when the
     payload holds it as a JSON string; records of other shapes decode to null fields
     and fail the usability checks later."""
-    q = decode_quote_typed_symbol(payload_text("value"))
-    return (messages.select(*keep, q.alias("q"))
-            .select(*keep, *[F.col("q")[f].alias(f) for f in ["symbol", *PRICE_FIELDS, "timestamp"]])
+    return (with_quote_fields(messages, payload_text("value"), keep, typed_symbol=True)
             .withColumn("ts", parse_quote_ts("timestamp")))
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.functions.payloads import (
-    QUOTE_FIELDS, decode_landed_quote, decode_quote, dynamic_fields, evaluated, payload_keys, payload_map,
-    payload_text,
+    dynamic_fields, evaluated, payload_keys, payload_map, payload_text, with_quote_fields,
 )
 
 POSITION = ["topic", "partition", "offset"]
@@ -28,10 +27,7 @@ def decode_quotes(messages: DataFrame, price_type: str = "double", keep=("broker
 
     ``price_type="float"`` rounds prices to 32 bits as the landing folder stores them.
     """
-    text = payload_text("value")
-    q = decode_landed_quote(text) if price_type == "float" else decode_quote(text)
-    return messages.select(*POSITION, *keep, q.alias("q")).select(
-        *POSITION, *keep, *[F.col("q")[f].alias(f) for f in QUOTE_FIELDS])
+    return with_quote_fields(messages, payload_text("value"), [*POSITION, *keep], price_type)
 
 
 def decode_dynamic(messages: DataFrame) -> DataFrame:
@@ -69,9 +65,7 @@ def quote_records(messages: DataFrame, price_type: str = "double", keep=()) -> D
     landing stream would store them.
     """
     c = classify(messages, keep=[*POSITION, *keep], with_fields=False).where(F.col("kind") != "error")
-    q = decode_landed_quote("text") if price_type == "float" else decode_quote("text")
-    return c.select(*POSITION, *keep, q.alias("q")).select(
-        *POSITION, *keep, *[F.col("q")[f].alias(f) for f in QUOTE_FIELDS])
+    return with_quote_fields(c, "text", [*POSITION, *keep], price_type)
 
 
 def error_records(messages: DataFrame) -> DataFrame:

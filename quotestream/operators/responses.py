@@ -11,22 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.functions.responses import INVALID_RESPONSE, body_prices, is_quote_response, mask_tokens
-from quotestream.functions.payloads import evaluated
+from quotestream.functions.payloads import evaluated, payload_keys
 from quotestream.functions.times import utc_date, wall_clock_text
 
 
-def with_outcome(responses: DataFrame, keep=None) -> DataFrame:
-    """Add ``is_quote`` (usable quote body) to poll rows; the body is parsed once.
+def with_outcome(responses: DataFrame, keep=None, with_prices: bool = False) -> DataFrame:
+    """Add ``is_quote`` (usable quote body) to poll rows and, with ``with_prices``,
+    ``_prices``: the body's ``c, h, l, o`` struct.
 
+    The body's key set and price struct are each computed once, as whole columns
+    behind a generator, so the optimizer cannot split them into one parse per field.
     ``keep`` names the columns to carry (all by default)."""
     carried = list(responses.columns if keep is None else keep)
-    return evaluated(responses.select(*carried, is_quote_response().alias("is_quote")))
+    cols = [*carried, payload_keys("body").alias("_keys"), F.col("status").alias("_status"),
+            F.col("exception").alias("_exception")]
+    if with_prices:
+        cols.append(body_prices("body").alias("_prices"))
+    base = evaluated(responses.select(*cols))
+    outcome = is_quote_response("_status", "body", "_exception", keys="_keys")
+    return base.withColumn("is_quote", outcome).drop("_keys", "_status", "_exception")
 
 
 def normalize_responses(responses: DataFrame) -> DataFrame:
     """Usable polls as quote rows: requested symbol with c, h, l, o as doubles."""
-    b = body_prices("body")
-    return (with_outcome(responses, ["response_id", "symbol", "body"]).where("is_quote")
+    b = F.col("_prices")
+    return (with_outcome(responses, ["response_id", "symbol"], with_prices=True).where("is_quote")
             .select("response_id", "symbol", b["c"].alias("price"), b["h"].alias("high"),
                     b["l"].alias("low"), b["o"].alias("open")))
 
@@ -54,8 +63,8 @@ def stamp_quote_times(responses: DataFrame, zones) -> DataFrame:
 
 def publish_messages(responses: DataFrame) -> DataFrame:
     """The message the producer publishes for every poll: a quote or an error."""
-    r = with_outcome(responses, ["response_id", "symbol", "body", "exception", "fetched_at"])
-    b = body_prices("body")
+    r = with_outcome(responses, ["response_id", "symbol", "exception", "fetched_at"], with_prices=True)
+    b = F.col("_prices")
     q = F.col("is_quote")
     return r.select(
         "response_id", "symbol",
