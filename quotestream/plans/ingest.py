@@ -25,6 +25,7 @@ from quotestream.operators.cleaning import first_per_key, usable_price
 from quotestream.session import new_run_dir
 from quotestream.plans.history import append_history, read_history, seed_history_table
 from quotestream.sinks.topic import write_topic
+from quotestream.sources.landed import read_landed
 from quotestream.sources.tables import read_table
 from quotestream.streaming.landing import land_quotes_and_errors
 
@@ -67,7 +68,7 @@ def land(spark: SparkSession, folders: IngestFolders) -> None:
 
 
 def load(spark: SparkSession, folders: IngestFolders, counts: StageCounts) -> None:
-    landed = spark.read.parquet(folders.quotes).withColumn("ts", parse_quote_ts("timestamp"))
+    landed = read_landed(spark, folders.quotes).withColumn("ts", parse_quote_ts("timestamp"))
     usable = landed.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price"))
     kept = first_per_key(usable, ["symbol", "ts"], ["offset", "partition", "topic"],
                          ["price", "high", "low", "open"]).withColumnRenamed("ts", "timestamp")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.session import new_run_dir
+from quotestream.sources.landed import read_landed
 from quotestream.sources.tables import table_path
 from quotestream.sources.topic import read_topic_stream
 from quotestream.streaming import landing, live
@@ -17,7 +18,7 @@ def land_topic_folder(spark: SparkSession, source: str, run: str | None = None,
     run = run or new_run_dir(spark, "landing")
     for _ in range(runs):
         landing.land_stream(spark, source, f"{run}/data", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/data")
+    return read_landed(spark, f"{run}/data")
 
 
 def land_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def land_quote_stream_timed(spark: SparkSession, data_dir: str, seconds: float =
     run = new_run_dir(spark, "landing-timed")
     landing.land_stream(spark, table_path(data_dir, "topic_messages"), f"{run}/data", f"{run}/checkpoint",
                         seconds=seconds)
-    return spark.read.parquet(f"{run}/data")
+    return read_landed(spark, f"{run}/data")
 
 
 def land_quote_stream_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.operators import bars, cleaning, messages, progress, topic_reports
 from quotestream.session import new_run_dir
-from quotestream.sources.tables import read_table
+from quotestream.sources.tables import read_table, table_path
+from quotestream.sources.topic import read_topic
 
 
 def _topic(spark, data_dir):
-    return read_table(spark, data_dir, "topic_messages")
+    return read_topic(spark, table_path(data_dir, "topic_messages"))
 
 
 def decode_message_text(spark: SparkSession, data_dir: str) -> DataFrame:

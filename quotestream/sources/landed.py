@@ -10,11 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Schema of a landing folder written with the landing decoder.
-LANDED_SCHEMA = ("topic STRING, partition INT, offset BIGINT, symbol STRING, price FLOAT, high FLOAT, "
-                 "low FLOAT, open FLOAT, timestamp STRING")
-
-
 def read_landed(spark: SparkSession, path: str, show_schema: bool = False) -> DataFrame:
     """All committed rows of a landing folder; optionally prints the schema of the
     rows converted for the history table (timestamp text read as an instant)."""

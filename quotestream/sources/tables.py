@@ -25,6 +25,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_required_conf(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
-
-def table_schema(spark: SparkSession, data_dir: str, name: str):
-    return read_table(spark, data_dir, name).schema
