@@ -28,6 +28,12 @@ def build_session(master: str | None = None, app_name: str = "quotestream",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (watermark deduplication, window and per-symbol
+        # aggregations) lives in RocksDB off the JVM heap, and each micro-batch
+        # checkpoints only its changes.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
