@@ -79,3 +79,18 @@ def test_ingest_rerun_adds_nothing(spark, sf0001, tmp_path):
 
 def test_landing_reconcile(spark, data_dir):
     assert_same_rows(rows_of(topic.landing_reconcile(spark, data_dir)), brute.landing_reconcile(data_dir))
+
+
+def test_partition_overwrite_replaces_rewritten_dates(spark, sf001, tmp_path):
+    from quotestream.operators.analytics import enrich_quotes
+    from quotestream.operators.cleaning import clean_quotes
+    from quotestream.sinks.tables import overwrite_partitions
+
+    out = str(tmp_path / "by-date")
+    rows = enrich_quotes(clean_quotes(read_table(spark, sf001, "landed_quotes"))).select(
+        "symbol", "ts", "price", "trade_date")
+    overwrite_partitions(rows, out, ["trade_date"])
+    first = rows_of(spark.read.parquet(out))
+    day = rows.select("trade_date").first()[0]
+    overwrite_partitions(rows.where(rows.trade_date == day), out, ["trade_date"])
+    assert_same_rows(rows_of(spark.read.parquet(out)), first)
