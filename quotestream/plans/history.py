@@ -42,7 +42,7 @@ def _seed_history(spark: SparkSession, data_dir: str, partitioned: bool = True)
 
 
 def load_quote_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every landed row, converted, to the history table (the original load)."""
+    """Append every landed row, converted, to the history table (the plain load)."""
     target = _seed_history(spark, data_dir)
     rows = history.conform_history(read_table(spark, data_dir, "landed_quotes"))
     rows.printSchema()

@@ -1,6 +1,6 @@
 """History-table writers for a relational database over JDBC.
 
-``append_jdbc`` appends every row, the load the original job performed.
+``append_jdbc`` appends every row (the plain load; repeated loads multiply rows).
 ``merge_jdbc`` stages the rows in a scratch table and inserts only absent keys in
 one statement, so a rerun or a retried task cannot insert a row twice; the target
 is expected to carry a unique index on the key columns.
