@@ -55,18 +55,24 @@ def read_topic(spark: SparkSession, source: str, starting: str = "earliest",
 
 def read_topic_stream(spark: SparkSession, source: str, starting: str = "earliest",
                       fail_on_data_loss: bool = False, max_files_per_trigger: int | None = None,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """The topic as a streaming DataFrame.
 
     For a message-log topic the stream starts at ``starting`` (``earliest`` lands
     the retained backlog; ``latest`` only new records) and, with
     ``fail_on_data_loss=False``, carries on past offsets deleted by retention.
+    ``max_offsets_per_trigger`` bounds a micro-batch, and ``min_partitions`` splits
+    busy topic partitions into more Spark tasks, so read parallelism is not capped
+    by the topic's partition count.
     """
     apply_required_conf(spark)
     if is_kafka(source):
         r = spark.readStream.format("kafka").options(**_kafka_options(source, starting, fail_on_data_loss))
         if max_offsets_per_trigger:
             r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if min_partitions:
+            r = r.option("minPartitions", min_partitions)
         return _from_kafka(r.load())
     r = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
