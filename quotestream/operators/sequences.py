@@ -5,8 +5,10 @@ Here every key's sequence is cut into ordered buckets (a symbol's UTC hour, an o
 range of a topic partition).  Each bucket is processed on its own, and the little
 state that crosses a bucket edge (the previous row, the last few rows, a running
 maximum, an EMA level) is derived from a per-bucket summary table, which holds one
-row per key and bucket, and injected as extra rows.  No task ever holds more than one
-bucket, and results equal those of one ordered pass over the whole sequence.
+row per key and bucket (or a few rows per bucket), and joined or added back to the
+bucket's rows.  No task holds more than one bucket of rows; only a key's bucket
+summaries are scanned together.  Results equal those of one ordered pass over the
+whole sequence (the EMA to rounding, see :func:`with_ema`).
 """
 
 from __future__ import annotations
