@@ -113,9 +113,12 @@ def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset"
             .where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price")))
 
 
-def clean_topic_quotes(messages: DataFrame) -> DataFrame:
-    """Valid topic quotes, one per ``(symbol, ts)`` at the lowest (topic, partition, offset)."""
+def clean_topic_quotes(messages: DataFrame, columns=None) -> DataFrame:
+    """Valid topic quotes, one per ``(symbol, ts)`` at the lowest (topic, partition, offset).
+
+    ``columns`` limits the carried values (all quote and envelope fields by default);
+    the deduplication shuffle then moves only those."""
     rows = valid_topic_quotes(messages)
-    cols = [*PRICE_FIELDS, "topic", "partition", "offset", "broker_ts"]
+    cols = list(columns) if columns is not None else [*PRICE_FIELDS, "topic", "partition", "offset", "broker_ts"]
     return first_per_key(rows, ["symbol", "ts"], ["topic", "partition", "offset"], cols).select(
-        "symbol", "ts", *PRICE_FIELDS, "topic", "partition", "offset", "broker_ts")
+        "symbol", "ts", *cols)

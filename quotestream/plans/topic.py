@@ -51,7 +51,7 @@ def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars per symbol from valid, deduplicated topic quotes."""
-    return bars.hourly_bars(cleaning.clean_topic_quotes(_topic(spark, data_dir)))
+    return bars.hourly_bars(cleaning.clean_topic_quotes(_topic(spark, data_dir), columns=["price"]))
 
 
 def ingest_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
