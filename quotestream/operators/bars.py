@@ -69,3 +69,13 @@ def event_quote_bars(events: DataFrame) -> DataFrame:
     )
     return ohlc(rows, ["symbol", "day"], F.col("_order")).select(
         "symbol", "day", "open", "high", "low", "close", "n_ticks")
+
+
+def aggregate_history(quotes: DataFrame, every: str = "1 day", watermark: str | None = None,
+                      ts: str = "ts") -> DataFrame:
+    """Bars per symbol and tumbling window of ``every`` (epoch-aligned, so "1 day" is
+    the UTC day), on batch or streaming clean quotes.  With ``watermark`` a stream
+    emits each window once the watermark passes its end (append mode)."""
+    if watermark:
+        quotes = quotes.withWatermark(ts, watermark)
+    return interval_bars(quotes, every, ts)

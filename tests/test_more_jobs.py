@@ -94,3 +94,14 @@ def test_partition_overwrite_replaces_rewritten_dates(spark, sf001, tmp_path):
     day = rows.select("trade_date").first()[0]
     overwrite_partitions(rows.where(rows.trade_date == day), out, ["trade_date"])
     assert_same_rows(rows_of(spark.read.parquet(out)), first)
+
+
+def test_daily_windows_equal_daily_bars(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quotestream.operators.bars import aggregate_history
+
+    clean = quotes.clean_quotes(spark, sf001)
+    windows = aggregate_history(clean, "1 day").select(
+        "symbol", F.to_date("window_start").alias("day"), "open", "high", "low", "close", "n_ticks")
+    assert_same_rows(rows_of(windows), rows_of(quotes.daily_bars(spark, sf001)))
