@@ -11,6 +11,7 @@ without it the stream is unbounded.
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 import time
 import zlib
 
@@ -21,6 +22,12 @@ from quotestream.session import ship_python_code
 from quotestream.sources.api import RESPONSE_SCHEMA, http_transport, poll_rows
 
 
+def _load_transport(spec: str):
+    """Resolve ``module:function``, a transport importable on the executors."""
+    module, _, name = spec.partition(":")
+    return getattr(importlib.import_module(module), name)
+
+
 class _RoundShard(InputPartition):
     def __init__(self, round_no: int, shard: int):
         self.round_no = round_no
@@ -36,6 +43,7 @@ class _PollReader(DataSourceStreamReader):
         self.base_url = options.get("base_url", "")
         self.token = options.get("token", "")
         self.timeout = float(options.get("timeout_s", "5"))
+        self.transport = options.get("transport", "")
         self.started = time.time()
 
     def initialOffset(self):
@@ -60,7 +68,8 @@ class _PollReader(DataSourceStreamReader):
         rows = rows[rows["symbol"].str.len() > 0]
         shard = rows["symbol"].map(lambda s: zlib.crc32(s.encode("utf-8")) % self.shards)
         rows = rows[shard == partition.shard].sort_values("ticker_id").drop_duplicates("symbol")
-        fetch = http_transport(self.base_url, self.token, self.timeout)
+        fetch = _load_transport(self.transport) if self.transport else http_transport(
+            self.base_url, self.token, self.timeout)
         polled = poll_rows(rows, fetch).astype(object)
         polled = polled.where(polled.notna(), None)
         for rec in polled.itertuples(index=False):
@@ -90,11 +99,15 @@ def register(spark: SparkSession) -> None:
 
 
 def poll_stream(spark: SparkSession, watchlist: str, rounds: int | None = None, interval_s: float = 5.0,
-                shards: int = 4, base_url: str = "", token: str = "", timeout_s: float = 5.0):
-    """Streaming DataFrame of raw poll results, one round every ``interval_s``."""
+                shards: int = 4, base_url: str = "", token: str = "", timeout_s: float = 5.0,
+                transport: str = ""):
+    """Streaming DataFrame of raw poll results, one round every ``interval_s``.
+
+    ``transport`` may name a ``module:function`` transport importable on the
+    executors (a vendor client); by default requests go over HTTP."""
     register(spark)
     opts = {"watchlist": watchlist, "interval_s": str(interval_s), "shards": str(shards),
-            "base_url": base_url, "token": token, "timeout_s": str(timeout_s)}
+            "base_url": base_url, "token": token, "timeout_s": str(timeout_s), "transport": transport}
     if rounds is not None:
         opts["rounds"] = str(rounds)
     return spark.readStream.format("quote_poll").options(**opts).load()

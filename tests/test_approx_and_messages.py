@@ -3,6 +3,7 @@ keyed publishing and the poller with an injected transport."""
 
 import json
 import math
+import time
 from collections import defaultdict
 
 import pytest
@@ -123,3 +124,24 @@ def test_fetch_with_injected_transport(spark):
     assert msgs["FAIL"]["error"].endswith("token=***)") and msgs["SLOW"]["error"] == "Invalid API response"
     keyed = keyed_messages(publish_messages(polls.withColumn("response_id", F.col("ticker_id"))), 3)
     assert keyed.count() == 4
+
+
+def test_poll_stream_rounds(spark, sf0001, tmp_path):
+    from quotestream.sources.poll_source import poll_stream
+    from quotestream.sources.tables import table_path
+
+    stream = poll_stream(spark, table_path(sf0001, "tickers"), rounds=2, interval_s=0.1, shards=3,
+                         transport="tests.transports:fixed_quote")
+    # Rounds fall due by wall-clock time, so the query runs until both are due.
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp"))
+         .trigger(processingTime="0.2 seconds").start(str(tmp_path / "out")))
+    time.sleep(1.0)
+    q.processAllAvailable()
+    q.stop()
+    polls = spark.read.parquet(str(tmp_path / "out"))
+    targets = responses.poll_targets(spark, sf0001)
+    assert polls.count() == 2 * targets.count()
+    per_symbol = polls.groupBy("symbol").count()
+    assert per_symbol.where("count != 2").count() == 0
+    assert per_symbol.join(targets, "symbol", "left_anti").count() == 0
+    assert polls.where("status = 200 AND exception IS NULL").count() == polls.count()
