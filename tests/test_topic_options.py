@@ -4,6 +4,7 @@ from quotestream.sources.topic import _kafka_options, is_kafka, stream_path
 
 
 def test_kafka_options_subscribe_from_earliest_and_survive_data_loss():
+    # The broker addresses are made up for the test.
     opts = _kafka_options("kafka://broker-1:9092,broker-2:9092/quotes.raw", "earliest", False)
     assert opts == {"kafka.bootstrap.servers": "broker-1:9092,broker-2:9092", "subscribe": "quotes.raw",
                     "startingOffsets": "earliest", "failOnDataLoss": "false"}
