@@ -107,7 +107,9 @@ def history_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "quotes-by-date")
     q = enrich_quotes(cleaning.clean_quotes(read_table(spark, data_dir, "landed_quotes")))
     rows = q.select("symbol", "ts", "price", "high", "low", "open", "trade_date")
-    overwrite_partitions(rows.repartition("trade_date"), out, ["trade_date"])
+    # Range partitioning keeps each task on a contiguous run of dates (few files per
+    # date folder) while a busy date still spreads over many evenly sized tasks.
+    overwrite_partitions(rows.repartitionByRange("trade_date", "symbol", "ts"), out, ["trade_date"])
     return spark.read.parquet(out).select("symbol", "ts", "price", "high", "low", "open", "trade_date")
 
 
