@@ -49,6 +49,12 @@ def payload_keys(text="text") -> Column:
     return F.coalesce(F.json_object_keys(_col(text)), F.map_keys(payload_map(text)))
 
 
+def payload_symbol(text="text") -> Column:
+    """Top-level field ``symbol`` as text (a JSON number gives its digits), or null
+    when absent or when the payload is not one JSON object; a one-field parse."""
+    return F.from_json(_col(text), "symbol STRING")["symbol"]
+
+
 def is_object_payload(text="text") -> Column:
     """True when the payload is exactly one JSON object (``{}`` included)."""
     return payload_keys(text).isNotNull()

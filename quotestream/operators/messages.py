@@ -70,10 +70,10 @@ def quote_records(messages: DataFrame, price_type: str = "double", keep=()) -> D
 
 def error_records(messages: DataFrame) -> DataFrame:
     """Records whose payload is an error message, with their error text kept whole."""
-    c = classify(messages, keep=[*POSITION, "broker_ts"]).where(F.col("kind") == "error")
-    return c.select(*POSITION, "broker_ts",
-                    F.col("fields")["symbol"].alias("symbol"),
-                    F.col("fields")["error"].alias("error"))
+    c = classify(messages, keep=[*POSITION, "broker_ts"], with_fields=False).where(F.col("kind") == "error")
+    fields = c.select(*POSITION, "broker_ts", payload_map("text").alias("_fields"))
+    return fields.select(*POSITION, "broker_ts", F.col("_fields")["symbol"].alias("symbol"),
+                         F.col("_fields")["error"].alias("error"))
 
 
 def malformed_records(messages: DataFrame) -> DataFrame:
