@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.llm import byte_bpe
+from quotestream.llm import byte_bpe, decontamination, language_id, toxicity
 from quotestream.llm.near_duplicates import near_duplicates
 from quotestream.sources.tables import read_table
 
@@ -27,3 +27,37 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their shingles of four words."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _crc_bucket(4) == 2
+    labelled = documents.where(~held_out).select("doc_id", "text").join(
+        read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of those with a language."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _crc_bucket(5) == 0
+    model = language_id.fit_languages(documents.where(~held_out))
+    return language_id.identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item."""
+    found = decontamination.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _crc_bucket(count: int) -> Column:
+    """A fixed part of the documents, by the checksum of the id's decimal text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
