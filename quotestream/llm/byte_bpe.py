@@ -33,8 +33,6 @@ from quotestream.llm.staging import Staging
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words after which a block of documents ends.
 BLOCK_WORDS = 5_000_000
-#: Parts into which the distinct words of a block are dealt by their hash; at most 256.
-PARTS = 240
 
 _BLOCKS = ("block long, part int, words array<string>, doc_ids array<long>, doc_words array<int>, "
            "parts binary, positions binary")
@@ -56,9 +54,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id"
     tokens.  Null and empty texts have no ids.  Repeated and null document ids are kept.
     """
     staging = Staging(documents.sparkSession, "byte-bpe")
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = staging.keep(
         documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(lambda batches: _cut(batches, pattern), _BLOCKS))
+        .mapInArrow(lambda batches: _cut(batches, pattern, parts), _BLOCKS))
     coded = (blocks.where("part IS NOT NULL").select("block", "part", "words").repartition("part")
              .mapInArrow(lambda batches: _encode_words(batches, ranks), "block long, part int, ids array<int>, "
                                                                         "id_counts array<int>"))
@@ -84,7 +83,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
     return kept.mapInArrow(lambda batches: _decode(batches, table, ids_col), schema)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], pattern: str, parts: int) -> Iterator[pa.RecordBatch]:
     find = regex.compile(pattern).findall
     first = TaskContext.get().partitionId() << 32
     doc_ids, doc_words, words, count = [], [], [], 0
@@ -96,13 +95,13 @@ def _cut(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordB
             words.append(found)
             count += len(found)
             if count >= BLOCK_WORDS:
-                yield from _block(first, doc_ids, doc_words, words)
+                yield from _block(first, doc_ids, doc_words, words, parts)
                 first, doc_ids, doc_words, words, count = first + 1, [], [], [], 0
     if doc_ids:
-        yield from _block(first, doc_ids, doc_words, words)
+        yield from _block(first, doc_ids, doc_words, words, parts)
 
 
-def _block(block: int, doc_ids: list, doc_words: list, words: list) -> Iterator[pa.RecordBatch]:
+def _block(block: int, doc_ids: list, doc_words: list, words: list, count: int) -> Iterator[pa.RecordBatch]:
     """One row per part with distinct words, and one with the positions of all words.
 
     Words are numbered by falling frequency, which makes positions compress well.
@@ -113,17 +112,17 @@ def _block(block: int, doc_ids: list, doc_words: list, words: list) -> Iterator[
     rank = np.empty(len(by_count), np.uint32)
     rank[by_count] = np.arange(len(by_count), dtype=np.uint32)
     distinct = coded.dictionary.take(pa.array(by_count))
-    parts = np.fromiter((xxhash.xxh3_64_intdigest(word) % PARTS for word in distinct.to_pylist()), np.uint8,
+    parts = np.fromiter((xxhash.xxh3_64_intdigest(word) % count for word in distinct.to_pylist()), np.uint32,
                         len(distinct))
     dealt = distinct.take(pa.array(np.argsort(parts, kind="stable"))).cast(pa.string())
-    ends = np.cumsum(np.bincount(parts, minlength=PARTS)).astype(np.int32)
+    ends = np.cumsum(np.bincount(parts, minlength=count)).astype(np.int32)
     used = np.flatnonzero(np.diff(ends, prepend=0))
     offsets = np.concatenate(([0], ends[used])).astype(np.int32)
-    count = len(used) + 1
+    rows = len(used) + 1
     planes = np.ascontiguousarray(rank[numbers].view(np.uint8).reshape(-1, 4).T)
     last = [None] * len(used)
     yield pa.RecordBatch.from_arrays([
-        pa.array([block] * count, pa.int64()), pa.array([*used.tolist(), None], pa.int32()),
+        pa.array([block] * rows, pa.int64()), pa.array([*used.tolist(), None], pa.int32()),
         pa.concat_arrays([pa.ListArray.from_arrays(offsets, dealt), pa.nulls(1, pa.list_(pa.string()))]),
         pa.array([*last, doc_ids], pa.list_(pa.int64())), pa.array([*last, doc_words], pa.list_(pa.int32())),
         pa.array([*last, _pack(parts)], pa.binary()), pa.array([*last, _pack(planes)], pa.binary()),
@@ -165,7 +164,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids.append(batch["ids"][at].values)
                 counts.append(batch["id_counts"][at].values)
                 continue
-            parts = _unpack(batch["parts"][at].as_py())
+            parts = _unpack(batch["parts"][at].as_py()).view(np.uint32)
             words = _unpack(batch["positions"][at].as_py()).reshape(4, -1).T.copy().view(np.uint32).ravel()
             lengths = np.concatenate([c.to_numpy() for c in counts]) if counts else np.empty(0, np.int32)
             flat = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())

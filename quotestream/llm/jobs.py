@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotestream.llm import byte_bpe, decontamination, language_id, toxicity
 from quotestream.llm.near_duplicates import near_duplicates
+from quotestream.llm.repeated_text import remove_repeats
 from quotestream.sources.tables import read_table
 
 
@@ -29,6 +30,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     documents = read_table(spark, data_dir, "documents")

@@ -319,6 +319,8 @@ def _repeated_windows(documents: np.ndarray, left: np.ndarray, right: np.ndarray
     equal = (documents[example] < documents[order]) & (texts[example] == texts[order]).all(axis=1)
     repeated[order[equal]] = inside[order[equal]]
     alone = order[~equal & (new | (documents[example] != documents[order]))]
+    differs = anchors[alone][1:] != anchors[alone][:-1]
+    alone = alone[~(np.append(True, differs) & np.append(differs, True))[:len(alone)]]
 
     # Merge sort the windows of what is left, in slices that keep anchors together.
     edges = np.flatnonzero(np.append(anchors[alone][1:] != anchors[alone][:-1], True)) + 1 if len(alone) else []
