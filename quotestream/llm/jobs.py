@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quotestream.llm import byte_bpe, decontamination, language_id, toxicity
 from quotestream.llm.near_duplicates import near_duplicates
 from quotestream.llm.repeated_text import remove_repeats
+from quotestream.llm.warc import read_warc, write_warc
+from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table
 
 
@@ -53,10 +55,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     held_out = _crc_bucket(5) == 0
     model = language_id.fit_languages(documents.where(~held_out))
-    return language_id.identify_languages(documents, model).select(
+    return language_id.identify_languages(documents, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back and describe every record.
+
+    A revisit has no payload of its own; its size is that of the response it refers to.
+    """
+    path = new_run_dir(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), path)
+    records = read_warc(spark, path).withColumn("own_bytes", F.length("payload").cast("long"))
+    sizes = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
+        F.max("own_bytes").alias("referred_bytes"))
+    return records.drop("payload").join(sizes, "refers_to", "left").select(
+        "page_id", F.coalesce("own_bytes", "referred_bytes").alias("payload_bytes"), "payload_digest", "record_type",
+        "refers_to", "complete")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat ten consecutive words of a benchmark item."""
     found = decontamination.find_contamination(

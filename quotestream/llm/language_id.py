@@ -79,18 +79,20 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                          np.array([row.centroid for row in fitted], np.float32).reshape(-1, _SIZE), idf)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (cosine with the nearest centroid, 0 to 1) and
-    ``rejected`` for every row.
+def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text",
+                       keep: list[str] | None = None) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (cosine with the nearest centroid, 0 to 1) and
+    ``rejected`` to every row; columns of these names are replaced.
 
     Texts that are null or have no letters are ``und`` with score 0 and rejected, as is
     every text when the model has no languages.  Other rejected texts keep the nearest
-    language in ``lang_pred``.
+    language in ``lang_pred``.  ``keep`` names the columns to return, by default all.
     """
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(lambda batches: _identify(batches, model),
-                            "doc_id long, lang_pred string, score double, rejected boolean")
+    names = [c for c in keep or documents.columns if c not in ("lang_pred", "score", "rejected")]
+    rows = documents.select(*names, F.col(text_col).cast("string").alias("text to identify"))
+    schema = rows.select(*names, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
+                         F.lit(True).alias("rejected")).schema
+    return rows.mapInArrow(lambda batches: _identify(batches, model), schema)
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +125,7 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
-            texts = part["text"].to_pylist()
+            texts = part["text to identify"].to_pylist()
             readable = np.array([bool(model.languages and text and _letter(text)) for text in texts])
             languages, scores, rejected = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), ~readable
             if readable.any():
@@ -133,5 +135,5 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
                 scores[readable] = np.clip(cosines.max(axis=1), 0, 1)
                 rejected[readable] = scores[readable] < LEAST_COSINE
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(languages, pa.string()), pa.array(scores), pa.array(rejected)],
-                ["doc_id", "lang_pred", "score", "rejected"])
+                [*part.columns[:-1], pa.array(languages, pa.string()), pa.array(scores), pa.array(rejected)],
+                [*part.schema.names[:-1], "lang_pred", "score", "rejected"])

@@ -42,14 +42,14 @@ _INVERSE = pow(_BASE, -1, 2**64)
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 50) -> DataFrame:
+                   length: int = 50, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a ``length``-byte string which also starts in a document
     with a smaller id.
 
     Texts count as UTF-8 bytes; matches never cross documents and are judged on the texts
     as given.  Returns per row ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (start and
-    end of each maximal removed run) and ``kept`` (the remaining bytes).  Null texts are
-    empty.  Rows that share an id do not affect each other; a null id counts as larger
+    end of each maximal removed run) and ``kept`` (the remaining bytes; with
+    ``whole_characters`` only those of characters that lost no byte).  Null texts are empty.  Rows that share an id do not affect each other; a null id counts as larger
     than every other.
     """
     spark = documents.sparkSession
@@ -68,7 +68,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     answers = staging.keep(_by_part(contexts).mapInArrow(lambda batches: _resolve(batches, length),
                                                          "part int, block long, data binary"))
     return asked.join(_by_block(answers, "answers"), "block", "left").mapInArrow(
-        lambda batches: _cut(batches, length),
+        lambda batches: _cut(batches, length, whole_characters),
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
 
 
@@ -359,7 +359,7 @@ def _equal_bytes(flat: np.ndarray, left: np.ndarray, right: np.ndarray, length:
     return same
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     count = length - ANCHOR + 1
     for batch in batches:
         for row in range(batch.num_rows):
@@ -381,16 +381,20 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
                 starts = own.at[some][anchor] + places[place]
                 np.add.at(change, starts, 1)
                 np.add.at(change, starts + length, -1)
-            yield from _documents(batch["ids"][row].as_py(), own, np.cumsum(change[:-1]) > 0)
+            yield from _documents(batch["ids"][row].as_py(), own, np.cumsum(change[:-1]) > 0, whole_characters)
 
 
-def _documents(ids: list, own: _Block, removed: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _documents(ids: list, own: _Block, removed: np.ndarray, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     rows = []
+    left = ~removed
+    if whole_characters and len(left):
+        starts = np.flatnonzero((own.text & 0xC0) != 0x80)
+        left = np.repeat(np.logical_and.reduceat(left, starts), np.diff(np.append(starts, len(left))))
     for key, start, end in zip(ids, np.append(0, own.ends[:-1]), own.ends, strict=True):
         cut = removed[start:end]
         edges = np.flatnonzero(np.diff(cut, prepend=False, append=False)).tolist()
         spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
-        rows.append((key, len(cut), int(cut.sum()), spans, own.text[start:end][~cut].tobytes()))
+        rows.append((key, len(cut), int(cut.sum()), spans, own.text[start:end][left[start:end]].tobytes()))
         if len(rows) == 1000:
             yield _result(rows)
             rows = []
