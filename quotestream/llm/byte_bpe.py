@@ -32,7 +32,7 @@ from quotestream.llm.staging import Staging
 #: The split pattern that belongs to the public byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words after which a block of documents ends.
-BLOCK_WORDS = 5_000_000
+BLOCK_WORDS = 2_500_000
 
 _BLOCKS = ("block long, part int, words array<string>, doc_ids array<long>, doc_words array<int>, "
            "parts binary, positions binary")

@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotestream.llm.staging import limit_batches
+
 #: Largest benchmark that one run accepts, in bytes of text.  It goes to every task.
 MAX_BENCHMARK_BYTES = 64 * 2**20
 #: Words of documents in one suffix array.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 
 #: A-Z become a-z; ASCII characters other than letters and digits become blanks.
 _WORD_BYTES = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(
@@ -45,6 +47,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     in the document and length.  Null texts have no words.  Raises ``ValueError`` when the
     benchmark exceeds ``MAX_BENCHMARK_BYTES``; split it into several runs then.
     """
+    limit_batches(documents.sparkSession)
     items = benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:

@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotestream.llm.staging import limit_batches
+
 TRIGRAM_BITS = 13
 #: About so many texts of each language are clustered, drawn by a hash of the text.
 FIT_DOCUMENTS = 600
@@ -48,7 +50,9 @@ def trigram_counts(text: str) -> np.ndarray:
 
 
 def _vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
-    vectors = np.stack([trigram_counts(text) for text in texts]).astype(np.float32)
+    vectors = np.empty((len(texts), _SIZE), np.float32)
+    for row, text in zip(vectors, texts, strict=True):
+        row[:] = trigram_counts(text)
     vectors = np.log1p(vectors, out=vectors) * idf
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -60,6 +64,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     Rows without a language, without text or without letters are left out.  Each language
     is clustered by one task, from about ``documents`` of its texts.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counted = rows.mapInArrow(_document_frequencies, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))

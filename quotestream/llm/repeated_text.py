@@ -33,7 +33,7 @@ from quotestream.llm.staging import Staging
 #: Bytes of an anchor; ``length`` must be larger.
 ANCHOR = 20
 #: Bytes of text in a block, and bytes that are hashed in one go.
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 STEP = 2**17
 
 _NO_ID = np.iinfo(np.int64).max

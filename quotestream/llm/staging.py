@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestream.session import new_run_dir
 
 
+#: Bytes of rows that travel to a Python worker at once; long texts would otherwise fill it.
+BATCH_BYTES = 4 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the memory that a batch of texts takes in a Python worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 class Staging:
     """Writes intermediate tables to a folder of its own under ``spark.checkpoint.dir``.
 
@@ -17,6 +26,7 @@ class Staging:
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
+        limit_batches(spark)
         self.path = new_run_dir(spark, label)
         self.tables = 0
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotestream.llm.decontamination import words_of
 from quotestream.llm.hashing import hash_words, mix, sorted_distinct
+from quotestream.llm.staging import limit_batches
 
 #: Bits of the feature table.
 TABLE_BITS = 20
@@ -65,6 +66,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     by a hash of the text, so the same rows give the same model; one task fits it.
     Without usable rows the model has no weights.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = rows.where("text IS NOT NULL AND label IN (0, 1)").withColumn("draw", F.xxhash64("text"))
     sizes = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
