@@ -32,12 +32,9 @@ from quotestream.llm.staging import Staging
 #: The split pattern that belongs to the public byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words after which a block of documents ends.
-BLOCK_WORDS = 2_500_000
+BLOCK_WORDS = 4_000_000
 
-_BLOCKS = ("block long, part int, words array<string>, doc_ids array<long>, doc_words array<int>, "
-           "parts binary, positions binary")
-_CODED = "block long, part int, ids array<int>, id_counts array<int>, doc_ids array<long>, doc_words array<int>, " \
-         "parts binary, positions binary"
+_BLOCKS = "block long, part int, data binary, doc_ids array<long>, doc_words array<int>, positions binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,17 +51,13 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id"
     tokens.  Null and empty texts have no ids.  Repeated and null document ids are kept.
     """
     staging = Staging(documents.sparkSession, "byte-bpe")
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = staging.keep(
         documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
         .mapInArrow(lambda batches: _cut(batches, pattern, parts), _BLOCKS))
-    coded = (blocks.where("part IS NOT NULL").select("block", "part", "words").repartition("part")
-             .mapInArrow(lambda batches: _encode_words(batches, ranks), "block long, part int, ids array<int>, "
-                                                                        "id_counts array<int>"))
-    positions = blocks.where("part IS NULL").select(
-        "block", "part", F.lit(None).cast("array<int>").alias("ids"), F.lit(None).cast("array<int>").alias("id_counts"),
-        "doc_ids", "doc_words", "parts", "positions")
-    return (coded.unionByName(positions, allowMissingColumns=True).repartition("block")
+    coded = blocks.where("part IS NOT NULL").select("block", "part", "data").repartition("part").mapInArrow(
+        lambda batches: _encode_words(batches, ranks), "block long, part int, data binary")
+    return (coded.unionByName(blocks.where("part IS NULL"), allowMissingColumns=True).repartition("block")
             .sortWithinPartitions("block", F.col("part").asc_nulls_last())
             .mapInArrow(_reassemble, "doc_id long, ids array<int>"))
 
@@ -114,27 +107,51 @@ def _block(block: int, doc_ids: list, doc_words: list, words: list, count: int)
     distinct = coded.dictionary.take(pa.array(by_count))
     parts = np.fromiter((xxhash.xxh3_64_intdigest(word) % count for word in distinct.to_pylist()), np.uint32,
                         len(distinct))
-    dealt = distinct.take(pa.array(np.argsort(parts, kind="stable"))).cast(pa.string())
+    # Neighbours in the alphabet compress well together.
+    order = pc.array_sort_indices(distinct).to_numpy()
+    order = order[np.argsort(parts[order], kind="stable")]
+    dealt = distinct.take(pa.array(order)).cast(pa.string())
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order), dtype=np.uint32)
     ends = np.cumsum(np.bincount(parts, minlength=count)).astype(np.int32)
     used = np.flatnonzero(np.diff(ends, prepend=0))
-    offsets = np.concatenate(([0], ends[used])).astype(np.int32)
-    rows = len(used) + 1
-    planes = np.ascontiguousarray(rank[numbers].view(np.uint8).reshape(-1, 4).T)
+    starts = np.append(0, ends[used][:-1])
     last = [None] * len(used)
     yield pa.RecordBatch.from_arrays([
-        pa.array([block] * rows, pa.int64()), pa.array([*used.tolist(), None], pa.int32()),
-        pa.concat_arrays([pa.ListArray.from_arrays(offsets, dealt), pa.nulls(1, pa.list_(pa.string()))]),
+        pa.array([block] * (len(used) + 1), pa.int64()), pa.array([*used.tolist(), None], pa.int32()),
+        pa.array([*(_pack_words(dealt[a:b]) for a, b in zip(starts, ends[used], strict=False)), _pack(place)], pa.binary()),
         pa.array([*last, doc_ids], pa.list_(pa.int64())), pa.array([*last, doc_words], pa.list_(pa.int32())),
-        pa.array([*last, _pack(parts)], pa.binary()), pa.array([*last, _pack(planes)], pa.binary()),
-    ], ["block", "part", "words", "doc_ids", "doc_words", "parts", "positions"])
+        pa.array([*last, _pack(rank[numbers])], pa.binary()),
+    ], ["block", "part", "data", "doc_ids", "doc_words", "positions"])
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return values.nbytes.to_bytes(8, "big") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compress 32-bit numbers, all their lowest bytes first, then the next ones."""
+    planes = np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
+    return len(values).to_bytes(8, "big") + pa.Codec("zstd", 6).compress(planes.tobytes(), asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "zstd", asbytes=True), np.uint8)
+    count = int.from_bytes(packed[:8], "big")
+    if not count:
+        return np.empty(0, np.uint32)
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def _pack_words(words: pa.Array) -> bytes:
+    """Words as one compressed Arrow message."""
+    sink = pa.BufferOutputStream()
+    batch = pa.RecordBatch.from_arrays([words], ["words"])
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    data = sink.getvalue()
+    return data.size.to_bytes(8, "big") + pa.Codec("zstd", 6).compress(data, asbytes=True)
+
+
+def _unpack_words(packed: bytes) -> list[str]:
+    data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "zstd")
+    return pa.ipc.open_stream(data).read_all()["words"].to_pylist()
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -142,39 +159,34 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) ->
     encoder = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
     known: dict[str, np.ndarray] = {}
     for batch in batches:
-        ids, counts = [], []
-        for words in batch["words"]:
+        coded = []
+        for words in batch["data"]:
             row = []
-            for word in words.values.to_pylist():
+            for word in _unpack_words(words.as_py()):
                 if word not in known:
-                    known[word] = np.array(encoder.encode_ordinary(word), np.int32)
+                    known[word] = np.array(encoder.encode_ordinary(word), np.uint32)
                 row.append(known[word])
-            ids.append(np.concatenate(row))
-            counts.append([len(x) for x in row])
-        yield pa.RecordBatch.from_arrays(
-            [batch["block"], batch["part"], pa.array(ids, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))],
-            ["block", "part", "ids", "id_counts"])
+            lengths = np.array([len(x) for x in row])
+            coded.append(_pack(np.concatenate((np.array([len(row)]), lengths, *row))))
+        yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(coded, pa.binary())],
+                                         ["block", "part", "data"])
 
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, counts = [], []
+    lengths, ids = [], []
     for batch in batches:
         for at in range(batch.num_rows):
+            numbers = _unpack(batch["data"][at].as_py())
             if batch["part"][at].is_valid:
-                ids.append(batch["ids"][at].values)
-                counts.append(batch["id_counts"][at].values)
+                lengths.append(numbers[1:numbers[0] + 1])
+                ids.append(numbers[numbers[0] + 1:])
                 continue
-            parts = _unpack(batch["parts"][at].as_py()).view(np.uint32)
-            words = _unpack(batch["positions"][at].as_py()).reshape(4, -1).T.copy().view(np.uint32).ravel()
-            lengths = np.concatenate([c.to_numpy() for c in counts]) if counts else np.empty(0, np.int32)
-            flat = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())
-            offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
-            place = np.empty(len(parts), np.int64)
-            place[np.argsort(parts, kind="stable")] = np.arange(len(parts))
-            by_word = pa.LargeListArray.from_arrays(pa.array(offsets), flat)
+            offsets = np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64)
+            flat = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
             ends = np.concatenate(([0], np.cumsum(batch["doc_words"][at].values.to_numpy())))
-            yield from _documents(batch["doc_ids"][at].values, ends, place[words], by_word)
-            ids, counts = [], []
+            yield from _documents(batch["doc_ids"][at].values, ends, numbers[_unpack(batch["positions"][at].as_py())],
+                                  pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+            lengths, ids = [], []
 
 
 def _documents(doc_ids: pa.Array, ends: np.ndarray, words: np.ndarray, by_word: pa.Array) -> Iterator[pa.RecordBatch]:
