@@ -2,7 +2,9 @@
 
 Poll times travel as text.  Three forms are readable: ``yyyy-MM-dd HH:mm:ss`` and
 ``yyyy-MM-dd`` (midnight), both wall-clock time in a given zone, and ISO-8601 with an
-explicit offset (``2026-03-14T22:38:46+01:00`` or ``...Z``), read at that offset.
+explicit offset (``2026-03-14T22:38:46+01:00``, ``...Z``), read at that offset; there the
+seconds may be missing, the offset may be ``+0100`` or ``+01``, and digits after the
+microseconds are cut.
 Anything else, null included, gives null without failing the row.  Wall times that a
 daylight-saving jump skips use the offset in force before the jump; repeated wall
 times take the earlier instant (the java.time rules Spark applies).
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 # padded text never slips through a lenient parser).
 DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_OFFSET_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_OFFSET_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -27,6 +29,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _full_iso(text: Column) -> Column:
+    """ISO-8601 text with seconds, at most six fraction digits and a colon in the offset."""
+    for pattern, full in ((r"(:\d{2})[.,](\d{1,6})\d*", "$1.$2"), (r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00"),
+                          (r"([+-]\d{2})(\d{2})$", "$1:$2"), (r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")):
+        text = F.regexp_replace(text, pattern, full)
+    return text
+
+
 def parse_quote_ts(text="timestamp", tz: str | Column = "UTC") -> Column:
     """Read poll-time text as an instant; zoneless forms are wall-clock time in ``tz``."""
     t = _col(text)
@@ -37,7 +47,7 @@ def parse_quote_ts(text="timestamp", tz: str | Column = "UTC") -> Column:
         .when(t.rlike(DATE_SHAPE),
               F.try_to_timestamp(F.concat(t, F.lit(" "), zone), F.lit("yyyy-MM-dd VV")))
         .when(t.rlike(ISO_OFFSET_SHAPE),
-              F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
+              F.try_to_timestamp(_full_iso(t), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
     )
 
 

@@ -76,10 +76,10 @@ def rolling_volatility(returns: DataFrame, window: int = 5) -> DataFrame:
 def market_beta(returns: DataFrame, min_days: int = 5) -> DataFrame:
     """Beta of each symbol's daily returns on the equal-weighted market return.
 
-    The market table has one row per day, so it is broadcast to the returns.
+    The market table has one row per day, so Spark usually broadcasts it.
     """
     market = returns.groupBy("day").agg(F.avg("ret").alias("m"))
-    j = returns.join(F.broadcast(market), "day")
+    j = returns.join(market, "day")
     g = j.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_days"),
                                 F.covar_pop("ret", "m").alias("_cov"), F.var_pop("m").alias("_var"))
     beta = F.when((F.col("n_days") >= min_days) & (F.col("_var") != 0), F.col("_cov") / F.col("_var"))

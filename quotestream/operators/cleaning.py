@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.payloads import PRICE_FIELDS, evaluated, payload_text, with_quote_fields
+from quotestream.functions.payloads import (
+    PRICE_FIELDS, evaluated, is_error_payload, payload_text, with_quote_fields)
 from quotestream.functions.times import parse_quote_ts
 from quotestream.session import materialize
 
@@ -105,12 +106,17 @@ def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset"
     """Topic records that are usable quotes: a text symbol, a readable poll time and a
     finite price > 0.
 
-    Error payloads have no price, malformed payloads decode to nulls and numeric
-    symbols are not text, so all drop out.  Repeated payloads are kept; see
+    Error payloads drop out even when they carry a price; malformed payloads decode to
+    nulls and numeric symbols are not text, so they drop out too.  Repeated payloads are kept; see
     :func:`clean_topic_quotes`.
     """
-    return (evaluated(decode_topic_quotes(messages, keep))
-            .where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price")))
+    text = payload_text("value")
+    # Only a payload that may hold the key is parsed for it.
+    errors = F.coalesce(text.rlike(r'"error"|\\u'), F.lit(False)) & is_error_payload(text)
+    marked = decode_topic_quotes(messages.withColumn("_error", errors), (*keep, "_error"))
+    return (evaluated(marked)
+            .where(~F.col("_error") & F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price"))
+            .drop("_error"))
 
 
 def clean_topic_quotes(messages: DataFrame, columns=None) -> DataFrame:

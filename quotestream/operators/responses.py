@@ -119,7 +119,7 @@ def poll_coverage_daily(responses: DataFrame, tickers: DataFrame) -> DataFrame:
     c = F.coalesce(F.col("covered"), F.lit(0))
     return j.select("day", "active_entries", c.alias("covered"),
                     (F.col("active_entries") - c).alias("uncovered"),
-                    (c / F.col("active_entries")).alias("coverage"))
+                    F.try_divide(c, F.col("active_entries")).alias("coverage"))
 
 
 def response_latency_quantiles(responses: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 #: Column types of the history table (PostgreSQL ``FLOAT`` is 64-bit).
-HISTORY_DDL = "symbol VARCHAR(32), price DOUBLE PRECISION, high DOUBLE PRECISION, " \
+HISTORY_DDL = "symbol TEXT, price DOUBLE PRECISION, high DOUBLE PRECISION, " \
               "low DOUBLE PRECISION, open DOUBLE PRECISION, timestamp TIMESTAMP"
 
 
@@ -54,7 +54,7 @@ def merge_jdbc(spark: SparkSession, df: DataFrame, url: str, table: str, propert
     (df.write.mode("overwrite").option("createTableColumnTypes", HISTORY_DDL)
      .jdbc(url, staging, properties=properties))
     cols = ", ".join(df.columns)
-    match = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    match = " AND ".join(f"t.{k} IS NOT DISTINCT FROM s.{k}" for k in keys)
     statement = (f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s "
                  f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {match})")
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,7 @@ rising within a task).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ def _next_offset(df: DataFrame, target: str) -> int:
     spark = df.sparkSession
     try:
         existing = spark.read.parquet(target)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     top = existing.agg(F.max("offset")).first()[0]
     return 0 if top is None else int(top) + 1

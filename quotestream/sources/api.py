@@ -26,7 +26,7 @@ RESPONSE_SCHEMA = ("ticker_id bigint, symbol string, status int, body string, ex
 
 
 def http_transport(base_url: str, token: str, timeout: float = 5.0):
-    """GET ``base_url?symbol=...&token=...`` with a timeout."""
+    """GET ``base_url?symbol=...&token=...`` with a timeout; error texts hide the token."""
 
     def fetch(symbol: str):
         url = f"{base_url}?{urllib.parse.urlencode({'symbol': symbol, 'token': token})}"
@@ -36,7 +36,10 @@ def http_transport(base_url: str, token: str, timeout: float = 5.0):
         except urllib.error.HTTPError as e:
             return e.code, e.read().decode("utf-8", "replace"), None
         except Exception as e:
-            return None, None, f"{type(e).__name__}: {e} (url: {url})"
+            text = f"{type(e).__name__}: {e} (url: {url})"
+            for secret in {token, urllib.parse.quote_plus(token)} - {""}:
+                text = text.replace(secret, "***")
+            return None, None, text
 
     return fetch
 

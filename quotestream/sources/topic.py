@@ -44,11 +44,14 @@ def stream_path(path: str) -> str:
 
 def read_topic(spark: SparkSession, source: str, starting: str = "earliest",
                fail_on_data_loss: bool = False) -> DataFrame:
-    """The topic as a batch DataFrame."""
+    """The topic as a batch DataFrame, from ``starting`` to the present end.
+
+    ``latest`` would leave nothing to read and is refused."""
+    if starting == "latest":
+        raise ValueError("a batch read cannot start at the latest offset")
     apply_required_conf(spark)
     if is_kafka(source):
         opts = _kafka_options(source, starting, fail_on_data_loss)
-        opts["startingOffsets"] = "earliest" if starting == "latest" else starting
         return _from_kafka(spark.read.format("kafka").options(**opts).load())
     return spark.read.schema(ENVELOPE).parquet(source)
 

@@ -11,8 +11,9 @@ from quotestream.functions.payloads import (
     decode_landed_quote, decode_quote, dynamic_fields, is_error_payload, is_object_payload)
 from quotestream.functions.responses import mask_tokens, token_leaks
 from quotestream.functions.times import parse_quote_ts, wall_clock_text
-from quotestream.operators.cleaning import clean_quotes, quarantine_landed
+from quotestream.operators.cleaning import clean_quotes, quarantine_landed, valid_topic_quotes
 from quotestream.operators.responses import mark_response_errors, normalize_responses, publish_messages
+from quotestream.sources.api import http_transport
 
 PAYLOADS = [
     ('{"symbol":"A","price":245.55,"high":247,"low":244.1,"open":245,"timestamp":"2025-02-25 13:00:00"}',
@@ -177,3 +178,26 @@ def test_cleaning_and_quarantine_partition_rows(spark):
                        (8, "no_price"), (9, "nan_price"), (10, "nan_price"), (11, "non_positive"),
                        (12, "non_positive")]
     assert len(kept) + len(reasons) == len(rows)
+
+
+def test_iso_poll_times_in_all_usual_forms(spark):
+    expected = {
+        "2025-02-25T13:00:00.123456789Z": "2025-02-25 13:00:00.123456", "2025-02-25T13:00Z": "2025-02-25 13:00:00",
+        "2025-02-25T13:00:00+0100": "2025-02-25 12:00:00", "2025-02-25T13:00:00-05": "2025-02-25 18:00:00",
+        "2025-02-25T13:00+05:30": "2025-02-25 07:30:00", "2025-02-25T13:00:00,5Z": "2025-02-25 13:00:00.5",
+        "2025-02-25T13:00:00": None, "2025-02-25T13Z": None, "2025-02-30T13:00Z": None}
+    rows = spark.createDataFrame([(t,) for t in expected], "timestamp string").select(
+        "timestamp", parse_quote_ts("timestamp").cast("string").alias("ts")).collect()
+    assert {r.timestamp: r.ts for r in rows} == expected
+
+
+def test_request_errors_hide_the_token():
+    _, _, text = http_transport("http://127.0.0.1:9/none", "made up/token", 0.2)("ABC")
+    assert "made" not in text and "***" in text
+
+
+def test_error_payload_with_a_price_is_no_valid_quote(spark):
+    quote = '"symbol":"A","price":1.5,"timestamp":"2026-03-02 10:00:00"'
+    values = [("t", 0, 1, None, f"{{{quote}}}".encode()), ("t", 0, 2, None, f'{{{quote},"error":null}}'.encode())]
+    messages = spark.createDataFrame(values, "topic string, partition int, offset long, broker_ts timestamp, value binary")
+    assert [r.offset for r in valid_topic_quotes(messages).collect()] == [1]
