@@ -43,9 +43,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     documents = read_table(spark, data_dir, "documents")
     held_out = _crc_bucket(4) == 2
-    labelled = documents.where(~held_out).select("doc_id", "text").join(
-        read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labels, documents))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

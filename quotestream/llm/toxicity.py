@@ -21,7 +21,7 @@ from quotestream.llm.staging import limit_batches
 
 #: Bits of the feature table.
 TABLE_BITS = 20
-#: About so many documents of each label are used for fitting, drawn by a hash of the text.
+#: About so many documents of each label are used for fitting, drawn by a hash of the id.
 FIT_TOXIC, FIT_OTHER = 4_000, 8_000
 EPOCHS = 5
 
@@ -57,22 +57,31 @@ class FtrlRegression:
         self.n[places] = n + gradient**2
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 toxic: int = FIT_TOXIC, other: int = FIT_OTHER) -> dict[int, float]:
+def fit_toxicity(labelled: DataFrame, documents: DataFrame | None = None, id_col: str = "doc_id",
+                 text_col: str = "text", label_col: str = "toxic", toxic: int = FIT_TOXIC,
+                 other: int = FIT_OTHER) -> dict[int, float]:
     """Fit on about ``toxic`` and ``other`` rows with label 1 and 0 and return the weights
     that are not zero.
 
-    Rows without text or with a label other than 0 or 1 are left out.  The sample is drawn
-    by a hash of the text, so the same rows give the same model; one task fits it.
-    Without usable rows the model has no weights.
+    The texts are those of ``labelled`` or, if given, of the ``documents`` with its ids; then
+    the sample is drawn from the labels alone and no other text is moved.  Rows without id or
+    text or with a label other than 0 or 1 are left out.  The sample is drawn by a hash of the
+    id, so the same rows give the same model and copies of a text are drawn one by one; one
+    task fits it.  Without usable rows the model has no weights.
     """
     limit_batches(labelled.sparkSession)
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("text IS NOT NULL AND label IN (0, 1)").withColumn("draw", F.xxhash64("text"))
+    doc_id, text = F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
+    rows = labelled.select(doc_id, F.col(label_col).cast("int").alias("label"), *([text] if documents is None else []))
+    rows = rows.where("doc_id IS NOT NULL AND label IN (0, 1)")
     sizes = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, toxic / sizes.get(1, 1)).otherwise(other / sizes.get(0, 1))
-    rows = rows.where(F.pmod("draw", F.lit(2**40)) < share * 2**40)
-    fitted = rows.repartition(1).sortWithinPartitions("draw", "text").mapInArrow(_fit, "place long, weight double")
+    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < share * 2**40)
+    if documents is not None:
+        small = rows.count() <= 2 * (toxic + other)
+        rows = documents.select(doc_id, text).join(F.broadcast(rows) if small else rows, "doc_id")
+    rows = rows.where("text IS NOT NULL").select("text", "label")
+    fitted = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label").mapInArrow(
+        _fit, "place long, weight double")
     return {row.place: row.weight for row in fitted.collect()}
 
 

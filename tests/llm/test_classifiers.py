@@ -47,6 +47,12 @@ def test_toxicity_of_held_out_documents(spark, abuse):
     assert all((r.score >= 0.3) == bool(r.toxic) for r in found)
 
 
+def test_toxicity_labels_apart_from_texts(spark, abuse):
+    labels, texts = abuse.select("doc_id", "toxic"), abuse.select("doc_id", "text")
+    assert toxicity.fit_toxicity(labels, texts) == toxicity.fit_toxicity(abuse)
+    assert toxicity.fit_toxicity(labels, texts.where("doc_id < 0")) == {}
+
+
 def test_toxicity_of_odd_rows(spark, abuse):
     weights = toxicity.fit_toxicity(abuse)
     found = toxicity.score_toxicity(spark.createDataFrame(ODD, "doc_id long, text string"), weights).collect()
