@@ -4,8 +4,9 @@ Two message shapes share the topic: a quote ``{symbol, price, high, low, open,
 timestamp}`` and an error ``{symbol, error}``.  Whether a record is an error depends
 on the *presence* of the top-level key ``error`` (even with a JSON null value), so
 the key set is read through a ``map<string,string>`` parse, while the typed fields
-come from a struct parse in permissive mode: a field that is absent, null or of
-another JSON type decodes to null, and the other fields are still filled.
+come from a parse to variants: a field that is absent, null or of another JSON type
+decodes to null, and the other fields are still filled.  Text that is not exactly one
+JSON object, such as an object followed by more text, decodes to null as a whole.
 """
 
 from __future__ import annotations
@@ -16,13 +17,17 @@ from pyspark.sql import functions as F
 #: The six quote fields of a message, with full-precision prices.
 QUOTE_FIELDS = ["symbol", "price", "high", "low", "open", "timestamp"]
 PRICE_FIELDS = ["price", "high", "low", "open"]
-# The timestamp is read as a variant so that only a JSON string counts as poll-time
-# text (a number or literal there is another JSON type and decodes to null).
-QUOTE_SCHEMA = "symbol STRING, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, timestamp VARIANT"
 
-# Non-finite numbers that the JSON reader accepts unquoted; the map parse renders
-# them as quoted strings, so they are unquoted again to show them as written.
-_NON_FINITE_LITERALS = ['"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"']
+# Stands after the payload in an array: only a single JSON value leaves it in second place.
+_END_MARK = ',{"~":"~"}]'
+_STRICT = {"allowSingleQuotes": "false"}
+
+# Numbers outside strings, found by passing over everything before them.  They are put
+# between marks inside a string, which the JSON reader copies as it is.
+_BEFORE_NUMBER = r'\G((?:[^"0-9NI\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+_NUMBER = (r"(-?(?:(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+|Infinity)|NaN)"
+           r"(?![0-9A-Za-z.+\-])")
+_NUMBER_MARK = "\ue000"
 
 
 def _col(c) -> Column:
@@ -34,25 +39,45 @@ def payload_text(value="value") -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def payload_json(value="value") -> Column:
+    """Payload bytes as text to parse: null when they are not valid UTF-8."""
+    return F.try_validate_utf8(_col(value).cast("string"))
+
+
+def parse_object(text, schema: str) -> Column:
+    """``text`` parsed as ``schema`` (a map, or a struct with a field ``~ STRING``), or
+    null when it is not exactly one JSON object."""
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit(_END_MARK)), f"array<{schema}>", _STRICT)
+    # The lambda names the parse, so that it is not repeated for each use.
+    return F.transform(F.array(values), lambda v: F.when(
+        (F.size(v) == 2) & (F.get(v, F.lit(1))["~"] == "~"), F.get(v, F.lit(0))))[0]
+
+
+def _is_number(v: Column) -> Column:
+    return F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+
+
+def json_number(v: Column) -> Column:
+    """A variant as a double when it is a JSON number (bare ``NaN`` included), else null."""
+    return F.when(_is_number(v), F.try_variant_get(v, "$", "double"))
+
+
 def payload_map(text="text") -> Column:
     """Top-level fields of a JSON-object payload as text, or null when the payload is
-    null, empty, not JSON, truncated, an array or a scalar."""
-    return F.from_json(_col(text), "map<string,string>")
+    null, empty, not JSON, truncated, followed by more text, an array or a scalar."""
+    return parse_object(text, "map<string,string>")
 
 
 def payload_keys(text="text") -> Column:
-    """Top-level keys of a JSON-object payload, or null when it is not one object.
-
-    The key scan skips building values; payloads it cannot read (malformed ones, and
-    objects holding a bare ``NaN``, which the key scan rejects) fall back to the map
-    parse, which accepts ``NaN``."""
-    return F.coalesce(F.json_object_keys(_col(text)), F.map_keys(payload_map(text)))
+    """Top-level keys of a JSON-object payload, or null when it is not one object."""
+    return F.map_keys(payload_map(text))
 
 
 def payload_symbol(text="text") -> Column:
-    """Top-level field ``symbol`` as text (a JSON number gives its digits), or null
-    when absent or when the payload is not one JSON object; a one-field parse."""
-    return F.from_json(_col(text), "symbol STRING")["symbol"]
+    """Top-level field ``symbol`` as text (a JSON number gives its digits), or null when
+    absent, of another type or when the payload is not one JSON object."""
+    parsed = parse_object(text, "struct<`~` STRING, symbol VARIANT>")
+    return F.transform(F.array(parsed), lambda q: _text_or_number(q["symbol"]))[0]
 
 
 def is_object_payload(text="text") -> Column:
@@ -69,15 +94,14 @@ def _text_only(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
-#: Quote fields with the symbol kept as a variant, so its JSON type can be checked.
-TYPED_SYMBOL_SCHEMA = ("symbol VARIANT, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, "
-                       "timestamp VARIANT")
+def _text_or_number(v: Column) -> Column:
+    return F.when((F.schema_of_variant(v) == "STRING") | _is_number(v), v.cast("string"))
 
 
-def parse_quote(text="text", typed_symbol: bool = False) -> Column:
-    """The payload parsed once into the quote schema (select it as a column, then take
-    its fields with :func:`quote_columns`)."""
-    return F.from_json(_col(text), TYPED_SYMBOL_SCHEMA if typed_symbol else QUOTE_SCHEMA)
+def parse_quote(text="text") -> Column:
+    """The payload parsed once into variants of the quote fields (select it as a column,
+    then take its fields with :func:`quote_columns`)."""
+    return parse_object(text, f"struct<`~` STRING, {', '.join(f'{c} VARIANT' for c in QUOTE_FIELDS)}>")
 
 
 def quote_columns(parsed, price_type: str = "double", typed_symbol: bool = False) -> list:
@@ -87,8 +111,8 @@ def quote_columns(parsed, price_type: str = "double", typed_symbol: bool = False
     number gives its digits.  ``price_type="float"`` rounds prices to 32 bits.
     """
     q = _col(parsed)
-    symbol = _text_only(q["symbol"]) if typed_symbol else q["symbol"]
-    prices = [(q[p].cast("float") if price_type == "float" else q[p]).alias(p) for p in PRICE_FIELDS]
+    symbol = _text_only(q["symbol"]) if typed_symbol else _text_or_number(q["symbol"])
+    prices = [json_number(q[p]).cast(price_type).alias(p) for p in PRICE_FIELDS]
     return [symbol.alias("symbol"), *prices, _text_only(q["timestamp"]).alias("timestamp")]
 
 
@@ -99,7 +123,7 @@ def with_quote_fields(df, text, keep, price_type: str = "double", typed_symbol:
     fields straight from the parse lets the optimizer split it into one parse per
     field."""
     keep = list(keep)
-    parsed = df.select(*keep, parse_quote(text, typed_symbol).alias("_quote"))
+    parsed = df.select(*keep, parse_quote(text).alias("_quote"))
     return parsed.select(*keep, *quote_columns("_quote", price_type, typed_symbol))
 
 
@@ -129,10 +153,9 @@ def evaluated(df):
 def dynamic_fields(text="text") -> Column:
     """Schema-free view of a payload: top-level key -> value text.
 
-    Strings lose their quotes, numbers and literals keep their JSON form, nested
-    values are their JSON text and JSON null is a null map value.
+    Strings lose their quotes, numbers and literals stay as written, nested values are
+    their JSON text and JSON null is a null map value.
     """
-    return F.transform_values(
-        payload_map(text),
-        lambda _k, v: F.when(v.isin(_NON_FINITE_LITERALS), F.regexp_replace(v, '"', "")).otherwise(v),
-    )
+    marked = F.regexp_replace(_col(text), _BEFORE_NUMBER + _NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    return F.transform_values(payload_map(marked), lambda _k, v: F.regexp_replace(
+        v, f'"?{_NUMBER_MARK}([^{_NUMBER_MARK}]*){_NUMBER_MARK}"?', "$1"))

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotestream.functions.payloads import payload_keys
+from quotestream.functions.payloads import json_number, parse_object, payload_keys
 
 #: Error text the producer publishes for an unusable response.
 INVALID_RESPONSE = "Invalid API response"
 
 #: Body keys of the quote API: current price, day high, day low, day open.
 BODY_KEYS = ["c", "h", "l", "o"]
-BODY_SCHEMA = "c DOUBLE, h DOUBLE, l DOUBLE, o DOUBLE"
 
 # A token value runs to the next '&', blank, quote, parenthesis or end of text.
 TOKEN_VALUE = r"""[^&\s"'()]"""
@@ -47,7 +46,8 @@ def is_quote_response(status="status", body="body", exception="exception", keys=
 
 def body_prices(body="body") -> Column:
     """Struct ``c, h, l, o`` as doubles; JSON null or a non-number gives null."""
-    return F.from_json(_col(body), BODY_SCHEMA)
+    parsed = parse_object(body, f"struct<`~` STRING, {', '.join(f'{k} VARIANT' for k in BODY_KEYS)}>")
+    return F.transform(F.array(parsed), lambda b: F.struct(*[json_number(b[k]).alias(k) for k in BODY_KEYS]))[0]
 
 
 def mask_tokens(text) -> Column:

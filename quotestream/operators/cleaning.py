@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.functions.payloads import (
-    PRICE_FIELDS, evaluated, is_error_payload, payload_text, with_quote_fields)
+    PRICE_FIELDS, evaluated, is_error_payload, payload_json, with_quote_fields)
 from quotestream.functions.times import parse_quote_ts
 from quotestream.session import materialize
 
@@ -98,7 +98,7 @@ def decode_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset
     """Topic records decoded as quotes with ``ts``.  The symbol counts only when the
     payload holds it as a JSON string; records of other shapes decode to null fields
     and fail the usability checks later."""
-    return (with_quote_fields(messages, payload_text("value"), keep, typed_symbol=True)
+    return (with_quote_fields(messages, payload_json("value"), keep, typed_symbol=True)
             .withColumn("ts", parse_quote_ts("timestamp")))
 
 
@@ -110,7 +110,7 @@ def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset"
     nulls and numeric symbols are not text, so they drop out too.  Repeated payloads are kept; see
     :func:`clean_topic_quotes`.
     """
-    text = payload_text("value")
+    text = payload_json("value")
     # Only a payload that may hold the key is parsed for it.
     errors = F.coalesce(text.rlike(r'"error"|\\u'), F.lit(False)) & is_error_payload(text)
     marked = decode_topic_quotes(messages.withColumn("_error", errors), (*keep, "_error"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.functions.payloads import (
-    dynamic_fields, evaluated, payload_keys, payload_map, payload_text, with_quote_fields,
+    dynamic_fields, evaluated, payload_json, payload_keys, payload_map, payload_text, with_quote_fields,
 )
 
 POSITION = ["topic", "partition", "offset"]
@@ -27,22 +27,22 @@ def decode_quotes(messages: DataFrame, price_type: str = "double", keep=("broker
 
     ``price_type="float"`` rounds prices to 32 bits as the landing folder stores them.
     """
-    return with_quote_fields(messages, payload_text("value"), [*POSITION, *keep], price_type)
+    return with_quote_fields(messages, payload_json("value"), [*POSITION, *keep], price_type)
 
 
 def decode_dynamic(messages: DataFrame) -> DataFrame:
     """Schema-free decode: one row per JSON-object payload with a key -> text map."""
-    fields = dynamic_fields(payload_text("value"))
+    fields = dynamic_fields(payload_json("value"))
     return evaluated(messages.select(*POSITION, fields.alias("fields"))).where(F.col("fields").isNotNull())
 
 
 def classify(messages: DataFrame, keep=None, with_fields: bool = True) -> DataFrame:
-    """Add ``text``, ``kind`` (malformed, error or quote) and, with ``with_fields``,
+    """Add ``text`` (null for invalid UTF-8), ``kind`` (malformed, error or quote) and, with ``with_fields``,
     ``fields``: the top-level key -> text map.
 
     ``keep`` names the input columns to carry (all by default); naming only the
     needed ones lets the scan skip the others."""
-    text = payload_text("value")
+    text = payload_json("value")
     carried = list(messages.columns if keep is None else keep)
     base = messages.select(*carried, text.alias("text"))
     if with_fields:
@@ -83,4 +83,4 @@ def malformed_records(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.length("value") == 0, F.lit("empty"))
               .otherwise(F.lit("not_object")))
-    return c.select(*POSITION, "broker_ts", reason.alias("reason"), F.col("text").alias("raw"))
+    return c.select(*POSITION, "broker_ts", reason.alias("reason"), payload_text("value").alias("raw"))

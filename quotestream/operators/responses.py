@@ -76,22 +76,26 @@ def publish_messages(responses: DataFrame) -> DataFrame:
     )
 
 
+def message_bytes() -> F.Column:
+    """UTF-8 JSON bytes of a message row, with numbers that are not finite written bare."""
+    body = F.to_json(F.struct(
+        "symbol", "price", "high", "low", "open", F.col("message_ts").alias("timestamp"), "error"))
+    bare = F.regexp_replace(body, '"(price|high|low|open)":"(NaN|-?Infinity)"', '"$1":$2')
+    return bare.cast("binary")
+
+
 def encode_messages(messages: DataFrame) -> DataFrame:
     """UTF-8 JSON bytes of each message; null fields are left out, which yields the
     two shapes ``{symbol, price, high, low, open, timestamp}`` and ``{symbol, error}``."""
-    body = F.to_json(F.struct(
-        "symbol", "price", "high", "low", "open", F.col("message_ts").alias("timestamp"), "error"))
-    return messages.select("response_id", body.cast("binary").alias("value"))
+    return messages.select("response_id", message_bytes().alias("value"))
 
 
 def keyed_messages(messages: DataFrame, partitions: int) -> DataFrame:
     """Messages keyed by symbol, with the topic partition each key maps to, so a
-    symbol keeps one partition and a total order."""
-    encoded = encode_messages(messages)
+    symbol keeps one partition."""
     key = F.col("symbol").cast("binary")
     part = F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
-    return (messages.select("response_id", "symbol").join(encoded, "response_id")
-            .select("response_id", key.alias("key"), part.alias("partition"), "value"))
+    return messages.select("response_id", key.alias("key"), part.alias("partition"), message_bytes().alias("value"))
 
 
 def response_status_summary(responses: DataFrame) -> DataFrame:

@@ -42,6 +42,14 @@ def parse_object(text):
     return obj if isinstance(obj, dict) else None
 
 
+def parse_payload(value):
+    """Payload bytes as a dict, or None if they are not UTF-8 text of one JSON object."""
+    try:
+        return None if value is None else parse_object(value.decode("utf-8"))
+    except UnicodeDecodeError:
+        return None
+
+
 def as_text(v):
     if v is None:
         return None
@@ -59,9 +67,8 @@ def as_number(v):
 
 
 def as_string_field(v):
-    """A field read as text the way the quote decoder does: strings as they are,
-    numbers as written, other types as JSON text."""
-    return as_text(v)
+    """A symbol as text: strings as they are, numbers as written, other types None."""
+    return str(v) if isinstance(v, (Raw, str)) else None
 
 
 _DT = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
@@ -94,7 +101,7 @@ def poll_time(text, tz="UTC"):
 
 
 def decoded(rec):
-    obj = parse_object(text_of(rec["value"]))
+    obj = parse_payload(rec["value"])
     if obj is None:
         return obj, dict(symbol=None, price=None, high=None, low=None, open=None, timestamp=None)
     return obj, dict(symbol=as_string_field(obj.get("symbol")),
@@ -148,7 +155,7 @@ def quote_and_error_split(data_dir):
 def decode_dynamic(data_dir):
     rows = []
     for rec in table(data_dir, "topic_messages"):
-        obj = parse_object(text_of(rec["value"]))
+        obj = parse_payload(rec["value"])
         if obj is not None:
             rows.append((rec["topic"], rec["partition"], rec["offset"],
                          tuple(sorted((k, as_text(v)) for k, v in obj.items()))))
@@ -159,7 +166,7 @@ def malformed(data_dir):
     rows = []
     for rec in table(data_dir, "topic_messages"):
         v = rec["value"]
-        if v is not None and len(v) and parse_object(text_of(v)) is not None:
+        if v is not None and len(v) and parse_payload(v) is not None:
             continue
         reason = "null" if v is None else "empty" if len(v) == 0 else "not_object"
         rows.append((rec["topic"], rec["partition"], rec["offset"], naive(rec["broker_ts"]), reason, text_of(v)))
@@ -168,7 +175,7 @@ def malformed(data_dir):
 
 def ingest_stage_counts(data_dir):
     recs = table(data_dir, "topic_messages")
-    objs = [parse_object(text_of(r["value"])) for r in recs]
+    objs = [parse_payload(r["value"]) for r in recs]
     mal = sum(o is None for o in objs)
     err = sum(o is not None and "error" in o for o in objs)
     v = valid_quotes(data_dir)
@@ -325,7 +332,7 @@ def ema(data_dir, alpha=0.1):
 
 def topic_symbols(data_dir):
     for r in table(data_dir, "topic_messages"):
-        obj = parse_object(text_of(r["value"]))
+        obj = parse_payload(r["value"])
         yield r, (None if obj is None else as_text(obj.get("symbol")))
 
 

@@ -12,7 +12,8 @@ from quotestream.functions.payloads import (
 from quotestream.functions.responses import mask_tokens, token_leaks
 from quotestream.functions.times import parse_quote_ts, wall_clock_text
 from quotestream.operators.cleaning import clean_quotes, quarantine_landed, valid_topic_quotes
-from quotestream.operators.responses import mark_response_errors, normalize_responses, publish_messages
+from quotestream.operators.messages import malformed_records
+from quotestream.operators.responses import encode_messages, mark_response_errors, normalize_responses, publish_messages
 from quotestream.sources.api import http_transport
 
 PAYLOADS = [
@@ -32,6 +33,13 @@ PAYLOADS = [
     ('null', (None,) * 6, False, False),
     ('', (None,) * 6, False, False),
     (None, (None,) * 6, False, False),
+    ('{"symbol":"A"} trailing', (None,) * 6, False, False),
+    ('{"symbol":"A"}{"symbol":"B"}', (None,) * 6, False, False),
+    ('{"symbol":"A"},{"symbol":"B"}', (None,) * 6, False, False),
+    ("{'symbol':'A'}", (None,) * 6, False, False),
+    ('{"symbol":"A","price":"NaN","high":"1.5","low":-2,"open":1e3}', ("A", None, None, -2.0, 1000.0, None), True, False),
+    ('{"symbol":true,"price":{"a":1},"timestamp":5}', (None,) * 6, True, False),
+    ('{"symbol":{"a":1},"price":false}', (None,) * 6, True, False),
 ]
 
 
@@ -65,6 +73,31 @@ def test_landed_decode_rounds_to_float(spark, payloads):
     assert r["low"] == pytest.approx(244.10000610351562, rel=1e-15)
 
 
+def test_dynamic_fields_keep_numbers_as_written(spark):
+    text = r'{"a":1.50,"b":1e3,"c":[-0.10,{"d":NaN}],"e":"say \"1.50\", 2","f":true,"g":"NaN","1":-Infinity}'
+    df = spark.createDataFrame([(text,), ('{"a":01}',), ('{"a":1.5} 2',)], "t string")
+    got = [r.m for r in df.select(dynamic_fields("t").alias("m")).collect()]
+    assert got == [{"a": "1.50", "b": "1e3", "c": '[-0.10,{"d":NaN}]', "e": 'say "1.50", 2', "f": "true",
+                    "g": "NaN", "1": "-Infinity"}, None, None]
+
+
+def test_invalid_utf8_is_malformed(spark):
+    rows = [("t", 0, 0, None, bytearray(b'{"symbol":"\xff"}')), ("t", 0, 1, None, bytearray(b'{"symbol":"A"}'))]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, broker_ts timestamp, value binary")
+    assert [(r.offset, r.reason, r.raw) for r in malformed_records(df).collect()] == [
+        (0, "not_object", '{"symbol":"\ufffd"}')]
+
+
+def test_numbers_that_are_not_finite_are_encoded_bare(spark):
+    body = '{"c":NaN,"h":"NaN","l":1,"o":2}'
+    rows = [(1, "A", 200, body, None, None), (2, "A", 200, body + " more", None, None)]
+    df = spark.createDataFrame(rows, "response_id long, symbol string, status int, body string, exception string, "
+                                     "fetched_at timestamp")
+    sent = {r.response_id: bytes(r.value).decode() for r in encode_messages(publish_messages(df)).collect()}
+    assert sent[1] == '{"symbol":"A","price":NaN,"low":1.0,"open":2.0}'
+    assert sent[2] == '{"symbol":"A","error":"Invalid API response"}'
+
+
 def test_dynamic_fields_keep_literals(spark, payloads):
     got = {r["id"]: r["m"] for r in payloads.select("id", dynamic_fields(F.col("value").cast("string")).alias("m")).collect()}
     assert got[5] == {"symbol": "A", "price": "NaN"}
