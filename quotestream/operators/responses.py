@@ -115,13 +115,12 @@ def poll_coverage_daily(responses: DataFrame, tickers: DataFrame) -> DataFrame:
     active = tickers.where(F.coalesce(F.col("active"), F.lit(False))).select("ticker_id").distinct()
     n_active = active.count()
     r = with_outcome(responses, ["ticker_id", "fetched_at"]).withColumn("day", utc_date("fetched_at"))
-    days = r.select("day").distinct()
-    covered = (r.where("is_quote").select("day", "ticker_id").distinct()
-               .join(active, "ticker_id", "left_semi")
-               .groupBy("day").agg(F.count(F.lit(1)).alias("covered")))
-    j = days.join(covered, "day", "left").withColumn("active_entries", F.lit(n_active).cast("bigint"))
-    c = F.coalesce(F.col("covered"), F.lit(0))
-    return j.select("day", "active_entries", c.alias("covered"),
+    entries = r.groupBy("day", "ticker_id").agg(F.bool_or("is_quote").alias("quoted"))
+    j = (entries.join(active.withColumn("_active", F.lit(True)), "ticker_id", "left")
+         .groupBy("day").agg(F.count_if(F.col("quoted") & F.col("_active")).alias("covered"))
+         .withColumn("active_entries", F.lit(n_active).cast("bigint")))
+    c = F.col("covered")
+    return j.select("day", "active_entries", "covered",
                     (F.col("active_entries") - c).alias("uncovered"),
                     F.try_divide(c, F.col("active_entries")).alias("coverage"))
 
