@@ -2,20 +2,22 @@
 
 Encoding cuts texts into pre-tokens (words) and never encodes a word twice:
 
-1. Each task cuts blocks of documents into words and keeps, per block, the distinct words
-   and the position of every word in every document as numbers of those words.
-2. The distinct words of all blocks are shuffled by their hash, so that all occurrences
-   of a word meet in one task, which encodes it once.
-3. Their ids go back to the blocks, where the positions put them in order again.
-
-The texts themselves never move.  A frequent word costs one row entry per block, however
-often it occurs.
+1. Each task cuts blocks of documents into words.  The distinct words of all blocks are
+   shuffled by their hash, so that all occurrences of a word meet in one task, which
+   encodes it once.
+2. A second pass over the texts cuts the same blocks and gives the position of every word
+   in every document, as numbers of the block's distinct words.
+3. Ids and positions meet per block, where the positions put the ids in order again.
+
+Cutting twice costs less than storing the positions, which are nearly as large as the
+compressed texts.  The texts themselves never move.  A frequent word costs one row entry
+per block, however often it occurs.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +25,18 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.llm.staging import Staging
+from quotestream.llm.staging import limit_batches
 
 #: The split pattern that belongs to the public byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words after which a block of documents ends.
 BLOCK_WORDS = 4_000_000
 
-_BLOCKS = "block long, part int, data binary, doc_ids array<long>, doc_words array<int>, positions binary"
+_WORDS = "block long, words_hash long, part int, data binary"
+_BLOCKS = f"{_WORDS}, doc_ids array<long>, doc_words array<int>, positions binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,15 +51,18 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id"
 
     Each match of ``pattern`` is encoded separately by the byte-pair ranks, without special
     tokens.  Null and empty texts have no ids.  Repeated and null document ids are kept.
+
+    ``documents`` is read twice and must give the same rows in the same order, as stored
+    tables do; write other results first.  The job fails where the two passes differ.
     """
-    staging = Staging(documents.sparkSession, "byte-bpe")
+    limit_batches(documents.sparkSession)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = staging.keep(
-        documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(lambda batches: _cut(batches, pattern, parts), _BLOCKS))
-    coded = blocks.where("part IS NOT NULL").select("block", "part", "data").repartition("part").mapInArrow(
-        lambda batches: _encode_words(batches, ranks), "block long, part int, data binary")
-    return (coded.unionByName(blocks.where("part IS NULL"), allowMissingColumns=True).repartition("block")
+    texts = documents.select(F.spark_partition_id().alias("split"), F.col(id_col).cast("long").alias("id"),
+                             F.col(text_col).cast("string").alias("text"))
+    words = texts.mapInArrow(lambda batches: _cut(batches, pattern, parts, _distinct_words), _WORDS)
+    coded = words.repartition("part").mapInArrow(lambda batches: _encode_words(batches, ranks), _WORDS)
+    placed = texts.mapInArrow(lambda batches: _cut(batches, pattern, parts, _positions), _BLOCKS)
+    return (coded.unionByName(placed, allowMissingColumns=True).repartition("block")
             .sortWithinPartitions("block", F.col("part").asc_nulls_last())
             .mapInArrow(_reassemble, "doc_id long, ids array<int>"))
 
@@ -76,11 +81,14 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
     return kept.mapInArrow(lambda batches: _decode(batches, table, ids_col), schema)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], pattern: str, parts: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], pattern: str, parts: int,
+         describe: Callable[..., pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the texts of a task into blocks of words and describe each block."""
     find = regex.compile(pattern).findall
-    first = TaskContext.get().partitionId() << 32
-    doc_ids, doc_words, words, count = [], [], [], 0
+    block, doc_ids, doc_words, words, count = None, [], [], [], 0
     for batch in batches:
+        if block is None and batch.num_rows:
+            block = batch["split"][0].as_py() << 32
         for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
             found = pa.array(find(text.as_py() or ""), pa.large_string())
             doc_ids.append(key)
@@ -88,16 +96,18 @@ def _cut(batches: Iterator[pa.RecordBatch], pattern: str, parts: int) -> Iterato
             words.append(found)
             count += len(found)
             if count >= BLOCK_WORDS:
-                yield from _block(first, doc_ids, doc_words, words, parts)
-                first, doc_ids, doc_words, words, count = first + 1, [], [], [], 0
+                yield describe(block, doc_ids, doc_words, *_deal(words, parts))
+                block, doc_ids, doc_words, words, count = block + 1, [], [], [], 0
     if doc_ids:
-        yield from _block(first, doc_ids, doc_words, words, parts)
+        yield describe(block, doc_ids, doc_words, *_deal(words, parts))
 
 
-def _block(block: int, doc_ids: list, doc_words: list, words: list, count: int) -> Iterator[pa.RecordBatch]:
-    """One row per part with distinct words, and one with the positions of all words.
+def _deal(words: list[pa.Array], count: int) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Number the distinct words of a block and deal them to ``count`` parts.
 
-    Words are numbered by falling frequency, which makes positions compress well.
+    Returns the number of every word in the block, the distinct words by part, their
+    numbers in that order, and how many of them each part has.  Words are numbered by
+    falling frequency, which makes positions compress well.
     """
     coded = pa.concat_arrays(words).dictionary_encode()
     numbers = coded.indices.to_numpy()
@@ -110,19 +120,34 @@ def _block(block: int, doc_ids: list, doc_words: list, words: list, count: int)
     # Neighbours in the alphabet compress well together.
     order = pc.array_sort_indices(distinct).to_numpy()
     order = order[np.argsort(parts[order], kind="stable")]
-    dealt = distinct.take(pa.array(order)).cast(pa.string())
+    return rank[numbers], distinct.take(pa.array(order)).cast(pa.string()), order, np.bincount(parts, minlength=count)
+
+
+def _words_hash(dealt: pa.Array) -> int:
+    """A checksum of a block's distinct words, by which its two passes know each other."""
+    return xxhash.xxh3_64_intdigest("\0".join(dealt.to_pylist())) >> 1
+
+
+def _distinct_words(block: int, doc_ids: list, doc_words: list, numbers: np.ndarray, dealt: pa.Array,
+                    order: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """One row per part that has words of the block."""
+    used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
+    packed = [_pack_words(dealt[ends[part] - sizes[part]:ends[part]]) for part in used]
+    return pa.RecordBatch.from_arrays([
+        pa.array([block] * len(used), pa.int64()), pa.array([_words_hash(dealt)] * len(used), pa.int64()),
+        pa.array(used, pa.int32()), pa.array(packed, pa.binary())], ["block", "words_hash", "part", "data"])
+
+
+def _positions(block: int, doc_ids: list, doc_words: list, numbers: np.ndarray, dealt: pa.Array,
+               order: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """One row with the position of every word of the block."""
     place = np.empty(len(order), np.uint32)
     place[order] = np.arange(len(order), dtype=np.uint32)
-    ends = np.cumsum(np.bincount(parts, minlength=count)).astype(np.int32)
-    used = np.flatnonzero(np.diff(ends, prepend=0))
-    starts = np.append(0, ends[used][:-1])
-    last = [None] * len(used)
-    yield pa.RecordBatch.from_arrays([
-        pa.array([block] * (len(used) + 1), pa.int64()), pa.array([*used.tolist(), None], pa.int32()),
-        pa.array([*(_pack_words(dealt[a:b]) for a, b in zip(starts, ends[used], strict=False)), _pack(place)], pa.binary()),
-        pa.array([*last, doc_ids], pa.list_(pa.int64())), pa.array([*last, doc_words], pa.list_(pa.int32())),
-        pa.array([*last, _pack(rank[numbers])], pa.binary()),
-    ], ["block", "part", "data", "doc_ids", "doc_words", "positions"])
+    return pa.RecordBatch.from_arrays([
+        pa.array([block], pa.int64()), pa.array([_words_hash(dealt)], pa.int64()), pa.array([None], pa.int32()),
+        pa.array([_pack(place)], pa.binary()), pa.array([doc_ids], pa.list_(pa.int64())),
+        pa.array([doc_words], pa.list_(pa.int32())), pa.array([_pack(numbers)], pa.binary()),
+    ], ["block", "words_hash", "part", "data", "doc_ids", "doc_words", "positions"])
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -168,25 +193,29 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) ->
                 row.append(known[word])
             lengths = np.array([len(x) for x in row])
             coded.append(_pack(np.concatenate((np.array([len(row)]), lengths, *row))))
-        yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(coded, pa.binary())],
-                                         ["block", "part", "data"])
+        yield pa.RecordBatch.from_arrays([batch["block"], batch["words_hash"], batch["part"],
+                                          pa.array(coded, pa.binary())], ["block", "words_hash", "part", "data"])
 
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lengths, ids = [], []
+    lengths, ids, origins = [], [], set()
     for batch in batches:
         for at in range(batch.num_rows):
             numbers = _unpack(batch["data"][at].as_py())
+            origin = (batch["block"][at].as_py(), batch["words_hash"][at].as_py())
             if batch["part"][at].is_valid:
+                origins.add(origin)
                 lengths.append(numbers[1:numbers[0] + 1])
                 ids.append(numbers[numbers[0] + 1:])
                 continue
+            if sum(map(len, lengths)) != len(numbers) or origins - {origin}:
+                raise ValueError("the documents differed between two reads; store them before encoding")
             offsets = np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64)
             flat = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
             ends = np.concatenate(([0], np.cumsum(batch["doc_words"][at].values.to_numpy())))
             yield from _documents(batch["doc_ids"][at].values, ends, numbers[_unpack(batch["positions"][at].as_py())],
                                   pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)))
-            lengths, ids = [], []
+            lengths, ids, origins = [], [], set()
 
 
 def _documents(doc_ids: pa.Array, ends: np.ndarray, words: np.ndarray, by_word: pa.Array) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 import tiktoken
@@ -43,3 +44,13 @@ def test_null_and_repeated_ids_and_empty_tables(spark, ranks):
     assert byte_bpe.decode(byte_bpe.encode(table.where("doc_id > 5"), ranks), ranks).collect() == []
     nulls = spark.createDataFrame([(None, "x")], "ids array<int>, decoded string")
     assert [bytes(r.decoded) for r in byte_bpe.decode(nulls, ranks).collect()] == [b""]
+
+
+def test_texts_that_change_between_two_reads_fail(spark, ranks):
+    def changing(frames):
+        for frame in frames:
+            yield frame.assign(text=[uuid.uuid4().hex for _ in frame.index])
+
+    table = spark.createDataFrame([(1, "a")], "doc_id long, text string").mapInPandas(changing, "doc_id long, text string")
+    with pytest.raises(Exception, match="differed between two reads"):
+        byte_bpe.encode(table, ranks).collect()
