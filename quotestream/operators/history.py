@@ -103,3 +103,10 @@ def history_daily_bars(history: DataFrame) -> DataFrame:
         F.min_by("price", order).alias("open"), F.max("price").alias("high"),
         F.min("price").alias("low"), F.max_by("price", order).alias("close"),
         F.count(F.lit(1)).alias("n_ticks"))
+
+
+def landed_freshness(landed: DataFrame) -> DataFrame:
+    """Per trade date (null without a readable poll time): newest poll time and rows."""
+    times = landed.select(parse_quote_ts("timestamp").alias("ts"))
+    return times.groupBy(utc_date("ts").alias("trade_date")).agg(
+        F.max("ts").alias("newest_ts"), F.count(F.lit(1)).alias("n_rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotestream.functions.responses import INVALID_RESPONSE, body_prices, is_quote_response, mask_tokens
 from quotestream.functions.payloads import evaluated, payload_keys
 from quotestream.functions.times import utc_date, wall_clock_text
+from quotestream.operators.messages import quote_records
 
 
 def with_outcome(responses: DataFrame, keep=None, with_prices: bool = False) -> DataFrame:
@@ -76,6 +77,20 @@ def publish_messages(responses: DataFrame) -> DataFrame:
     )
 
 
+def lost_polls(responses: DataFrame, messages: DataFrame) -> DataFrame:
+    """Quote messages of usable polls that no quote on the topic answers.
+
+    A message answers every poll with its symbol and timestamp text.  Polls older than
+    the oldest topic record are left out, as their messages may have expired.
+    """
+    oldest = messages.agg(F.min(F.unix_micros("broker_ts"))).first()[0]
+    kept = responses if oldest is None else responses.where(F.unix_micros("fetched_at") >= oldest)
+    arrived = quote_records(messages).select(F.col("symbol").alias("_symbol"), F.col("timestamp").alias("_text"))
+    polls = publish_messages(kept).where(~F.col("is_error"))
+    return polls.join(arrived, (F.col("symbol") == F.col("_symbol")) & (F.col("message_ts") == F.col("_text")),
+                      "left_anti")
+
+
 def message_bytes() -> F.Column:
     """UTF-8 JSON bytes of a message row, with numbers that are not finite written bare."""
     body = F.to_json(F.struct(

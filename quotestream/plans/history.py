@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotestream.operators import cleaning, history
+from quotestream.operators import cleaning, history, history_repair
 from quotestream.operators.analytics import enrich_quotes
 from quotestream.sinks.tables import append_folder, overwrite_partitions, publish_version, register_folder
 from quotestream.session import new_run_dir
@@ -91,6 +91,40 @@ def dedupe_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("quote_history_table")
 
 
+def _replace_history(spark: SparkSession, data_dir: str, label: str, rows: DataFrame) -> DataFrame:
+    """Replace the history table by ``rows`` in one catalog switch and return them as written.
+
+    The old table stays as it was when writing fails.  Columns that the table lacks are
+    in the returned rows only."""
+    register_folder(spark, "quote_history_table", _seed_history(spark, data_dir, partitioned=False))
+    version = publish_version(spark, "quote_history_table", rows, new_run_dir(spark, label))
+    return spark.read.schema(rows.schema).parquet(version)
+
+
+def rebuild_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the history table by one built from the topic, the landing folder and itself."""
+    rows = history_repair.rebuild_history(*[
+        read_table(spark, data_dir, name) for name in ("topic_messages", "landed_quotes", "quote_history")])
+    return _replace_history(spark, data_dir, "history-rebuild", rows)
+
+
+def repair_history_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the history table by one with the decimal prices that the API sent."""
+    rows = history_repair.repair_precision(read_table(spark, data_dir, "quote_history"))
+    return _replace_history(spark, data_dir, "history-precision", rows)
+
+
+def symbol_rename_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows joined up across ticker changes."""
+    return history_repair.rename_symbols(
+        read_table(spark, data_dir, "quote_history"), read_table(spark, data_dir, "symbol_renames"))
+
+
+def landed_partition_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest poll time and number of rows per trade date of the landing folder."""
+    return history.landed_freshness(read_table(spark, data_dir, "landed_quotes"))
+
+
 def history_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: landed rows already loaded into the history table and missing."""
     landed = history.conform_history(read_table(spark, data_dir, "landed_quotes"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.operators import responses
 from quotestream.sinks.topic import write_topic
-from quotestream.session import new_run_dir
+from quotestream.session import materialize, new_run_dir
 from quotestream.sources.tables import read_table
 
 #: Partitions of the quote topic written by the keyed producer.
@@ -54,6 +54,21 @@ def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed
 
 
+def publish_lost_polls(spark: SparkSession, polls: DataFrame, topic_dir: str) -> DataFrame:
+    """Append a quote message to the topic for every usable poll that it lacks."""
+    lost = materialize(responses.lost_polls(polls, spark.read.parquet(topic_dir)), "lost-polls")
+    if not lost.isEmpty():
+        write_topic(responses.encode_messages(lost).select("value"), topic_dir, topic="quotes.raw")
+    return lost.select("response_id", "symbol", "message_ts", "price", "high", "low", "open")
+
+
+def republish_lost_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the usable polls whose message never reached the topic, on a copy of it."""
+    topic_dir = new_run_dir(spark, "republished-topic")
+    read_table(spark, data_dir, "topic_messages").write.parquet(topic_dir)
+    return publish_lost_polls(spark, _responses(spark, data_dir), topic_dir)
+
+
 def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll outcomes per symbol and day."""
     return responses.response_status_summary(_responses(spark, data_dir))
