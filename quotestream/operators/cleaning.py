@@ -94,26 +94,28 @@ def quarantine_landed(landed: DataFrame) -> DataFrame:
     return bad.unionByName(dup)
 
 
-def decode_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts")) -> DataFrame:
-    """Topic records decoded as quotes with ``ts``.  The symbol counts only when the
-    payload holds it as a JSON string; records of other shapes decode to null fields
-    and fail the usability checks later."""
-    return (with_quote_fields(messages, payload_json("value"), keep, typed_symbol=True)
+def decode_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts"),
+                        typed_symbol: bool = True) -> DataFrame:
+    """Topic records decoded as quotes with ``ts``.  With ``typed_symbol`` the symbol
+    counts only when the payload holds it as a JSON string; records of other shapes
+    decode to null fields and fail the usability checks later."""
+    return (with_quote_fields(messages, payload_json("value"), keep, typed_symbol=typed_symbol)
             .withColumn("ts", parse_quote_ts("timestamp")))
 
 
-def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts")) -> DataFrame:
+def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts"),
+                       typed_symbol: bool = True) -> DataFrame:
     """Topic records that are usable quotes: a text symbol, a readable poll time and a
     finite price > 0.
 
     Error payloads drop out even when they carry a price; malformed payloads decode to
-    nulls and numeric symbols are not text, so they drop out too.  Repeated payloads are kept; see
-    :func:`clean_topic_quotes`.
+    nulls, so they drop out too, as do numeric symbols unless ``typed_symbol`` is off.
+    Repeated payloads are kept; see :func:`clean_topic_quotes`.
     """
     text = payload_json("value")
     # Only a payload that may hold the key is parsed for it.
     errors = F.coalesce(text.rlike(r'"error"|\\u'), F.lit(False)) & is_error_payload(text)
-    marked = decode_topic_quotes(messages.withColumn("_error", errors), (*keep, "_error"))
+    marked = decode_topic_quotes(messages.withColumn("_error", errors), (*keep, "_error"), typed_symbol)
     return (evaluated(marked)
             .where(~F.col("_error") & F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price"))
             .drop("_error"))

@@ -47,11 +47,17 @@ def publish_quote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer messages keyed by symbol, written to a keyed quote topic folder."""
-    msgs = responses.publish_messages(_responses(spark, data_dir))
-    keyed = responses.keyed_messages(msgs, TOPIC_PARTITIONS)
-    topic_dir = new_run_dir(spark, "keyed-topic")
+    polls = _responses(spark, data_dir)
+    publish_keyed(polls, new_run_dir(spark, "keyed-topic"))
+    return responses.keyed_messages(responses.publish_messages(polls), TOPIC_PARTITIONS)
+
+
+def publish_keyed(polls: DataFrame, topic_dir: str) -> None:
+    """Append keyed messages in poll order, so that offsets order the polls of a symbol."""
+    order = ["fetched_at", "response_id"]
+    ordered = polls.repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed = responses.keyed_messages(responses.publish_messages(ordered), TOPIC_PARTITIONS)
     write_topic(keyed.select("key", "value", "partition"), topic_dir, topic="quotes.raw")
-    return keyed
 
 
 def publish_lost_polls(spark: SparkSession, polls: DataFrame, topic_dir: str) -> DataFrame:

@@ -114,14 +114,14 @@ def usable(price):
     return price is not None and math.isfinite(price) and price > 0
 
 
-def valid_quotes(data_dir):
+def valid_quotes(data_dir, numeric_symbols=False):
     out = []
     for rec in table(data_dir, "topic_messages"):
         obj, q = decoded(rec)
         if obj is None or "error" in obj:
             continue
         ts = poll_time(q["timestamp"])
-        if type(obj.get("symbol")) is str and ts is not None and usable(q["price"]):
+        if (type(obj.get("symbol")) is str or numeric_symbols and q["symbol"] is not None) and ts is not None and usable(q["price"]):
             out.append((rec, q, ts))
     return out
 
@@ -201,7 +201,7 @@ def hourly_bars(data_dir):
 
 
 def symbol_activity_rank(data_dir):
-    c = Counter(q["symbol"] for _, q, _ in valid_quotes(data_dir))
+    c = Counter(q["symbol"] for _, q, _ in valid_quotes(data_dir, numeric_symbols=True))
     total = sum(c.values())
     levels = sorted(set(c.values()), reverse=True)
     return [(s, n, n / total, levels.index(n) + 1) for s, n in c.items()]
