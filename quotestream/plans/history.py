@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestream.operators import cleaning, history, history_repair
 from quotestream.operators.analytics import enrich_quotes
 from quotestream.sinks.tables import append_folder, overwrite_partitions, publish_version, register_folder
-from quotestream.session import new_run_dir
+from quotestream.session import materialize, new_run_dir
 from quotestream.sources.tables import read_table
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """History rows dealt by storage day: small days fill one file, large ones are split."""
+    return history.with_history_partition(rows.select(*history.HISTORY_COLUMNS)).hint(
+        "rebalance", history.HISTORY_PARTITION)
+
+
 def seed_history_table(spark: SparkSession, rows: DataFrame, target: str) -> None:
     """Create a history table folder, partitioned by the UTC day of the poll time."""
-    (history.with_history_partition(rows.select(*history.HISTORY_COLUMNS)).write
-     .partitionBy(history.HISTORY_PARTITION).parquet(target))
+    _by_day(rows).write.partitionBy(history.HISTORY_PARTITION).parquet(target)
 
 
 def append_history(rows: DataFrame, target: str) -> None:
-    append_folder(history.with_history_partition(rows.select(*history.HISTORY_COLUMNS)), target,
-                  partition_by=[history.HISTORY_PARTITION])
+    append_folder(_by_day(rows), target, partition_by=[history.HISTORY_PARTITION])
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
@@ -53,7 +57,8 @@ def load_quote_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_history_rows(spark: SparkSession, landed: DataFrame, target: str) -> None:
     """Append the converted landed rows that the history table lacks, once each."""
     existing = spark.read.parquet(target)
-    append_history(history.new_rows(history.conform_history(landed), existing), target)
+    candidates = materialize(history.conform_history(landed), "load-candidates")
+    append_history(history.new_rows(candidates, existing), target)
 
 
 def load_quote_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,8 @@ def merge_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     New rows are staged in their own folder first and then added to the table in
     one write, so a failed merge adds nothing."""
     target = _seed_history(spark, data_dir)
-    clean = cleaning.clean_quotes(read_table(spark, data_dir, "landed_quotes")).withColumnRenamed("ts", "timestamp")
+    clean = materialize(cleaning.clean_quotes(read_table(spark, data_dir, "landed_quotes"))
+                        .withColumnRenamed("ts", "timestamp"), "merge-candidates")
     staged = f"{target}-staging"
     existing = history.touched_partitions(clean, spark.read.parquet(target))
     history.new_keys(clean.select(*history.HISTORY_COLUMNS), existing).write.parquet(staged)

@@ -40,3 +40,10 @@ def test_dedupe_is_idempotent(spark, odd):
     rows = read_table(spark, odd, "quote_history")
     once = hist.dedupe_history(rows)
     assert_same_rows(rows_of(hist.dedupe_history(once)), rows_of(once))
+
+
+def test_small_days_have_one_file(spark, sf001, tmp_path):
+    target = str(tmp_path / "history")
+    history.seed_history_table(spark, read_table(spark, sf001, "quote_history").repartition(8), target)
+    files = spark.read.parquet(target).selectExpr("day", "_metadata.file_path AS file").distinct()
+    assert files.groupBy("day").count().where("count > 1").isEmpty()
