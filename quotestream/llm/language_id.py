@@ -24,9 +24,13 @@ TRIGRAM_BITS = 13
 #: About so many texts of each language are clustered, drawn by a hash of the text.
 FIT_DOCUMENTS = 600
 CENTROIDS = 4
-#: A text whose cosine with every centroid is lower is rejected.  Even a few ordinary words
-#: reach twice as much; texts in scripts that no centroid has seen stay below.
-LEAST_COSINE = 0.02
+#: A text is rejected when its cosine with the nearest centroid is below what all but this
+#: share of the language's own texts reach with their first characters alone.  Short texts
+#: are less like any centroid, so texts below the second length are held to the first one.
+REJECTED_SHARE = 0.03
+OPENINGS = (12, 40)
+#: The least cosine in any case, and the only one for languages with fewer texts than this.
+LEAST_COSINE, ENOUGH_TEXTS = 0.02, 30
 UNKNOWN = "und"
 
 _SIZE = 2**TRIGRAM_BITS
@@ -38,6 +42,8 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    #: Per centroid, the least cosine of short and of other texts.
+    least: np.ndarray
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -78,10 +84,11 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     drawn = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.lit(2**40 * documents) / F.col("size"))
     fitted = drawn.groupBy("lang").applyInArrow(
-        lambda table: _cluster(table, idf), "lang string, centroid array<float>").collect()
+        lambda table: _cluster(table, idf), "lang string, centroid array<float>, least array<float>").collect()
     fitted.sort(key=lambda row: (row.lang, row.centroid))
     return LanguageModel([row.lang for row in fitted],
-                         np.array([row.centroid for row in fitted], np.float32).reshape(-1, _SIZE), idf)
+                         np.array([row.centroid for row in fitted], np.float32).reshape(-1, _SIZE), idf,
+                         np.array([row.least for row in fitted], np.float32).reshape(-1, len(OPENINGS)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text",
@@ -113,7 +120,8 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _cluster(table: pa.Table, idf: np.ndarray) -> pa.Table:
     """Centroids of one language by k-means on the unit sphere, started far apart."""
-    vectors = _vectors(sorted(table["text"].to_pylist()), idf)
+    texts = sorted(table["text"].to_pylist())
+    vectors = _vectors(texts, idf)
     centres = vectors[:1]
     while len(centres) < min(CENTROIDS, len(vectors)):
         centres = np.vstack([centres, vectors[[np.argmin((vectors @ centres.T).max(axis=1))]]])
@@ -122,8 +130,18 @@ def _cluster(table: pa.Table, idf: np.ndarray) -> pa.Table:
         sums = np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k]
                          for k in range(len(centres))])
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    least = [_least_cosine([t[:size] for t in texts], centres, idf) for size in OPENINGS]
     return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(centres)),
-                     "centroid": pa.array(list(centres), pa.list_(pa.float32()))})
+                     "centroid": pa.array(list(centres), pa.list_(pa.float32())),
+                     "least": pa.array([least] * len(centres), pa.list_(pa.float32()))})
+
+
+def _least_cosine(openings: list[str], centres: np.ndarray, idf: np.ndarray) -> float:
+    """The cosine that all but a small share of a language's own openings reach."""
+    lettered = [text for text in openings if _letter(text)]
+    if len(lettered) < ENOUGH_TEXTS:
+        return LEAST_COSINE
+    return max(LEAST_COSINE, float(np.quantile((_vectors(lettered, idf) @ centres.T).max(axis=1), REJECTED_SHARE)))
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
@@ -138,7 +156,8 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
                 best = np.argmax(cosines, axis=1)
                 languages[readable] = np.array(model.languages, object)[best]
                 scores[readable] = np.clip(cosines.max(axis=1), 0, 1)
-                rejected[readable] = scores[readable] < LEAST_COSINE
+                long = np.array([len(t) >= OPENINGS[-1] for t, ok in zip(texts, readable, strict=True) if ok], int)
+                rejected[readable] = scores[readable] < model.least[best, long]
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:-1], pa.array(languages, pa.string()), pa.array(scores), pa.array(rejected)],
                 [*part.schema.names[:-1], "lang_pred", "score", "rejected"])

@@ -18,6 +18,17 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert kept == total
 
 
+@pytest.mark.parametrize("unknown", ["de", "es", "fr"])
+def test_texts_in_an_unlearned_language_are_rejected(spark, sf001, unknown):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = language_id.fit_languages(documents.where(F.col("lang") != unknown))
+    found = language_id.identify_languages(documents, model).groupBy((F.col("lang") == unknown).alias("unlearned")).agg(
+        F.avg(F.col("rejected").cast("int")).alias("share"))
+    shares = {row.unlearned: row.share for row in found.collect()}
+    assert shares[True] >= 0.9
+    assert shares[False] <= 0.02
+
+
 def test_language_of_odd_rows(spark):
     labelled = spark.createDataFrame([("the of and is", "en"), ("und der die das", "de"), ("x", None), (None, "fr")],
                                      "text string, lang string")
