@@ -68,7 +68,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """Fit centroids for every language in ``lang_col``.
 
     Rows without a language, without text or without letters are left out.  Each language
-    is clustered by one task, from about ``documents`` of its texts.
+    is clustered by one task, from about ``documents`` of its different texts, at least one.
     """
     limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
@@ -80,9 +80,11 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     frequency[list(seen)] = list(seen.values())
     idf = np.log((1 + total) / (1 + frequency)).astype(np.float32) + np.float32(0.1)
 
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**40)))
+    sizes = rows.select("lang", "draw").distinct().groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("low"))
     drawn = rows.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.lit(2**40 * documents) / F.col("size"))
+        (F.col("draw") < F.lit(2**40 * documents) / F.col("size")) | (F.col("draw") == F.col("low")))
+    drawn = drawn.select("lang", "text").distinct()
     fitted = drawn.groupBy("lang").applyInArrow(
         lambda table: _cluster(table, idf), "lang string, centroid array<float>, least array<float>").collect()
     fitted.sort(key=lambda row: (row.lang, row.centroid))

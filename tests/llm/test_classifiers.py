@@ -29,6 +29,12 @@ def test_texts_in_an_unlearned_language_are_rejected(spark, sf001, unknown):
     assert shares[False] <= 0.02
 
 
+def test_a_language_of_copies_is_learned(spark):
+    table = spark.createDataFrame([(f"{word} und der die das", word) for word in "abcdefgh" for _ in range(40)],
+                                  "text string, lang string")
+    assert language_id.fit_languages(table, documents=1).languages == list("abcdefgh")
+
+
 def test_language_of_odd_rows(spark):
     labelled = spark.createDataFrame([("the of and is", "en"), ("und der die das", "de"), ("x", None), (None, "fr")],
                                      "text string, lang string")
