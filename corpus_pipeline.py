@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` with the documents that the stage before it kept
 and returns a DataFrame, which is written as Parquet and read again for the next stage.
+The first stage numbers the rows in the order of their ids, and the others tell rows apart
+by that stored number: ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -20,27 +22,38 @@ from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table
 
 
+#: The column with the number of a row.
+ROW = "row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Number the rows in the order of their ids, null ids last."""
+    # The first number only spreads rows with the same id over several tasks.
+    placed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return placed.orderBy(F.asc_nulls_last("doc_id"), ROW).withColumn(ROW, F.monotonically_increasing_id())
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found, and drop documents without letters or too far
     from every known language."""
+    docs = _numbered(docs)
     columns = docs.columns
     found = identify_languages(docs, fit_languages(docs)).where("NOT rejected")
     return found.withColumn("lang", F.col("lang_pred")).select(columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keep the first row, by id, of every group of near copies."""
+    kept = near_duplicates(docs, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that a document with a smaller id has, and drop
-    documents of which nothing is left.  Rows that share id and length count as one."""
-    cut = remove_repeats(docs, whole_characters=True).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), F.col("n_bytes").alias("cut_bytes"), F.col("kept").cast("string").alias("left"))
-    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.octet_length("text") == F.col("cut_bytes"))
-    joined = docs.join(cut.dropDuplicates(["cut_id", "cut_bytes"]), same, "left")
+    """Cut passages of 50 bytes or more that an earlier row has, and drop documents of which
+    nothing is left."""
+    cut = remove_repeats(docs, id_col=ROW, whole_characters=True).where("n_removed > 0").select(
+        F.col("doc_id").alias(ROW), F.col("kept").cast("string").alias("left"))
+    joined = docs.join(cut, ROW, "left")
     joined = joined.where("left IS NULL OR left != ''").withColumns({
         "text": F.coalesce("left", "text"),
         "n_chars": F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.char_length("left").cast("long"))})
@@ -49,9 +62,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    hit = found.select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), id_col=ROW).where("n_hit > 0")
+    return docs.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
