@@ -98,8 +98,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     """Add ``lang_pred``, ``score`` (cosine with the nearest centroid, 0 to 1) and
     ``rejected`` to every row; columns of these names are replaced.
 
-    Texts that are null or have no letters are ``und`` with score 0 and rejected, as is
-    every text when the model has no languages.  Other rejected texts keep the nearest
+    Texts that are null or have no letters are ``und`` with score 0 and rejected.  When the
+    model has no languages the others are ``und`` too, but not rejected.  Other rejected texts keep the nearest
     language in ``lang_pred``.  ``keep`` names the columns to return, by default all.
     """
     names = [c for c in keep or documents.columns if c not in ("lang_pred", "score", "rejected")]
@@ -151,9 +151,9 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
             texts = part["text to identify"].to_pylist()
-            readable = np.array([bool(model.languages and text and _letter(text)) for text in texts])
+            readable = np.array([bool(text and _letter(text)) for text in texts])
             languages, scores, rejected = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), ~readable
-            if readable.any():
+            if model.languages and readable.any():
                 cosines = _vectors([t for t, ok in zip(texts, readable, strict=True) if ok], model.idf) @ model.centroids.T
                 best = np.argmax(cosines, axis=1)
                 languages[readable] = np.array(model.languages, object)[best]

@@ -28,3 +28,9 @@ def test_null_and_repeated_ids(spark, tmp_path):
     rows = [(None, a), (None, a), (None, f"{b} {ITEM}"), (None, c), (7, d), (7, d), (7, e), (8, f"{d[:100]}{made_up(9)}")]
     found = cleaned(spark, tmp_path, [(key, text, "en") for key, text in rows])
     assert found == sorted([(0, a), (0, c), (7, d), (7, e), (8, made_up(9))])
+
+
+def test_documents_without_any_language_are_kept(spark):
+    docs = spark.createDataFrame([(1, made_up(1), None), (2, made_up(2), None), (3, "12 34", None)],
+                                 "doc_id long, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
