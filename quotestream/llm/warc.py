@@ -31,14 +31,15 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
 
     Of pages with the same payload of ``least_revisit_bytes`` or more, the one with the
     smallest id is a ``response`` and the others are ``revisit`` records that refer to it.
-    Null pages have an empty payload.  Ids must not be null; repeated rows are repeated.
+    Null pages have an empty payload; repeated rows are repeated.  Pages without an id are
+    never referred to, but may refer to one with an id.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumns({"sha1": F.sha1("payload"), "row": F.monotonically_increasing_id()})
     first = rows.groupBy("sha1").agg(F.min("id").alias("first"))
     records = rows.join(first, "sha1").withColumn(
-        "first", F.when((F.col("first") < F.col("id")) & (F.length("payload") >= least_revisit_bytes), F.col("first")))
+        "first", F.when((F.col("id").isNull() | (F.col("first") < F.col("id"))) & (F.length("payload") >= least_revisit_bytes), F.col("first")))
     (records.select("id", "row", "url", "first", "sha1", F.when(F.col("first").isNull(), F.col("payload")).alias("payload"))
      .mapInArrow(_write_records, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", _END.decode()).option("compression", "gzip").text(path))
@@ -98,7 +99,7 @@ def _write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         records = []
         for row in batch.to_pylist():
-            name = f"<urn:page:{row['id']}:{row['row']}>"
+            name = f"<urn:page:{'' if row['id'] is None else row['id']}:{row['row']}>"
             fields = [(b"WARC-Record-ID", name), (b"WARC-Target-URI", row["url"].replace("\r", "").replace("\n", "")),
                       (b"WARC-Payload-Digest", "sha1:" + base64.b32encode(bytes.fromhex(row["sha1"])).decode())]
             if row["first"] is not None:
@@ -160,5 +161,6 @@ def _read_payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _page(name: str | None) -> int | None:
-    """The page id in a record name."""
-    return int(name.strip("<>").split(":")[2]) if name else None
+    """The page id in a record name, null for a page without one."""
+    number = name.strip("<>").split(":")[2] if name else ""
+    return int(number) if number else None

@@ -38,6 +38,16 @@ def test_missing_segments_are_reported(spark, tmp_path):
     assert [r.complete for r in warc.read_warc(spark, str(tmp_path / "cut")).collect()] == [False]
 
 
+def test_pages_without_an_id(spark, tmp_path):
+    table = spark.createDataFrame([(None, "u", "same"), (4, "u", "same"), (None, "u", "alone"), (None, "v", "alone"),
+                                   (None, "w", "é" * 40_000)], "page_id long, url string, html string")
+    warc.write_warc(table, str(tmp_path / "w"))
+    found = warc.read_warc(spark, str(tmp_path / "w")).collect()
+    assert all(r.complete for r in found)
+    assert sorted((r.page_id or 0, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in found) == [
+        (0, 0, "alone"), (0, 0, "alone"), (0, 0, "é" * 40_000), (0, 4, ""), (4, 0, "same")]
+
+
 def test_empty_table(spark, tmp_path):
     table = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_warc(table, str(tmp_path / "w"))
