@@ -102,7 +102,7 @@ def _keys(codes: np.ndarray) -> np.ndarray:
     unless the word is missing."""
     digits = np.stack([codes // 255**2, codes // 255 % 255, codes % 255], axis=-1) + 1
     digits[codes == 0] = 0
-    return np.ascontiguousarray(digits.astype(np.uint8).reshape(len(codes), -1))
+    return np.ascontiguousarray(digits.astype(np.uint8).reshape(len(codes), 3 * codes.shape[1]))
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:

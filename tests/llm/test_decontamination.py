@@ -64,6 +64,13 @@ def test_longest_matches_have_their_places(spark):
     assert [tuple(m) for m in found.matches] == [("a", 5, 1, 20)]
 
 
+def test_unrelated_documents_have_no_hits(spark):
+    documents = spark.createDataFrame([(1, "nothing in common"), (2, None), (3, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "one two three"), ("b", "four")], "item_id string, text string")
+    found = find_contamination(documents, benchmark)
+    assert {(r.doc_id, r.n_words, r.n_hit, *r.item_ids) for r in found.collect()} == {(1, 3, 0), (2, 0, 0), (3, 0, 0)}
+
+
 def test_empty_tables_and_size_bound(spark, monkeypatch):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     benchmark = spark.createDataFrame([("a", "a b")], "item_id string, text string")
