@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.llm import byte_bpe, decontamination, language_id, toxicity
+from quotestream.llm.collocations import find_collocations
 from quotestream.llm.near_duplicates import near_duplicates
 from quotestream.llm.repeated_text import remove_repeats
+from quotestream.llm.secrets import RULES, scan_secrets
 from quotestream.llm.warc import read_warc, write_warc
 from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table
@@ -82,6 +84,23 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best, for each language."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents, by a ledger that starts empty: their number for each rule and
+    their places as ``rule:start:end``."""
+    found = scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                         f"{new_run_dir(spark, 'secret-ledger')}/scanned")
+    spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["rule"], f["start"], f["end"])), ",")
+    rules = F.col("findings")["rule"]
+    counts = [(F.size(rules) - F.size(F.array_remove(rules, rule.name))).cast("long").alias(f"n_{rule.name}")
+              for rule in RULES]
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
 def _crc_bucket(count: int) -> Column:
     """A fixed part of the documents, by the checksum of the id's decimal text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
