@@ -9,6 +9,8 @@ shorter phrases, words and languages, without building those phrases from the te
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,13 +78,18 @@ def _phrase_counts(windows: DataFrame, length: int) -> DataFrame:
     """Occurrences of every phrase of 1 to ``length`` words, and of all words at size 0."""
     columns = _columns(length)
     longest = windows.groupBy("lang", *columns).agg(F.count(F.lit(1)).alias("count"))
-    sums = longest.rollup("lang", *columns).agg(
-        F.sum("count").alias("count"), *[F.grouping(c).alias(f"no_{c}") for c in ("lang", *columns)])
-    size = sum((1 - F.col(f"no_{c}") for c in columns), F.lit(0))
+    shorter = columns[:-1]
+    sums = longest.rollup("lang", *shorter).agg(
+        F.sum("count").alias("count"), *[F.grouping(c).alias(f"no_{c}") for c in ("lang", *shorter)])
+    size = sum((1 - F.col(f"no_{c}").cast("int") for c in shorter), F.lit(0))
     # A window that the end of the piece cut short is no phrase of its full length.
-    whole = F.forall(F.array(*[(F.col(f"no_{c}") == 1) | F.col(c).isNotNull() for c in columns]), lambda x: x)
-    return sums.where((F.col("no_lang") == 0) & whole).select(
-        "lang", F.concat_ws(" ", *columns).alias("phrase"), size.alias("size"), "count")
+    whole = [(F.col(f"no_{c}") == 1) | F.col(c).isNotNull() for c in shorter]
+    sums = sums.where((F.col("no_lang") == 0) & reduce(and_, whole)).select(
+        "lang", F.concat_ws(" ", *shorter).alias("phrase"), size.alias("size"), "count")
+    # The condition holds the count, so it is applied behind the exchange and both parts share that.
+    full = longest.withColumn("count", F.when(F.col(columns[-1]).isNotNull(), F.col("count")))
+    return full.where(F.col("count").isNotNull()).select(
+        "lang", F.concat_ws(" ", *columns).alias("phrase"), F.lit(length).alias("size"), "count").unionByName(sums)
 
 
 def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
