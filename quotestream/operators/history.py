@@ -29,6 +29,10 @@ def conform_history(landed: DataFrame, tz: str = "UTC") -> DataFrame:
 #: Partition column of a stored history table: the UTC day of the poll time.
 HISTORY_PARTITION = "day"
 
+#: Schema of a stored history table, which may hold no rows yet.
+HISTORY_SCHEMA = ("symbol string, price double, high double, low double, open double, timestamp timestamp, "
+                  f"{HISTORY_PARTITION} date")
+
 
 def with_history_partition(rows: DataFrame) -> DataFrame:
     """History rows with their storage partition (null poll time -> null day)."""

@@ -33,7 +33,7 @@ def append_history(rows: DataFrame, target: str) -> None:
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*history.HISTORY_COLUMNS)
+    return spark.read.schema(history.HISTORY_SCHEMA).parquet(target).select(*history.HISTORY_COLUMNS)
 
 
 def _seed_history(spark: SparkSession, data_dir: str, partitioned: bool = True) -> str:
@@ -57,7 +57,7 @@ def load_quote_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_new_history_rows(spark: SparkSession, landed: DataFrame, target: str) -> None:
     """Append the converted landed rows that the history table lacks, once each."""
-    existing = spark.read.parquet(target)
+    existing = spark.read.schema(history.HISTORY_SCHEMA).parquet(target)
     candidates = materialize(history.conform_history(landed), "load-candidates")
     append_history(history.new_rows(candidates, existing), target)
 

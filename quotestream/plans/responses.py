@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotestream.operators import responses
 from quotestream.sinks.topic import write_topic
@@ -52,11 +53,15 @@ def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.keyed_messages(responses.publish_messages(polls), TOPIC_PARTITIONS)
 
 
-def publish_keyed(polls: DataFrame, topic_dir: str) -> None:
-    """Append keyed messages in poll order, so that offsets order the polls of a symbol."""
-    order = ["fetched_at", "response_id"]
+def publish_keyed(polls: DataFrame, topic_dir: str, order=("fetched_at", "response_id"),
+                  counts: Observation | None = None) -> None:
+    """Append keyed messages in the ``order`` of the polls, so that offsets order the polls
+    of a symbol.  ``counts`` is given the number of ``messages`` and of ``errors`` among them."""
     ordered = polls.repartitionByRange(*order).sortWithinPartitions(*order)
-    keyed = responses.keyed_messages(responses.publish_messages(ordered), TOPIC_PARTITIONS)
+    messages = responses.publish_messages(ordered)
+    if counts:
+        messages = messages.observe(counts, F.count(F.lit(1)).alias("messages"), F.count_if("is_error").alias("errors"))
+    keyed = responses.keyed_messages(messages, TOPIC_PARTITIONS)
     write_topic(keyed.select("key", "value", "partition"), topic_dir, topic="quotes.raw")
 
 

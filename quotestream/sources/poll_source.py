@@ -2,10 +2,12 @@
 
 Registered as the Python data source ``quote_poll``.  Every round is one offset;
 a micro-batch covers the rounds due since the last one, and each round is split
-into ``shards`` input partitions.  A partition reads its shard of the watch-list
-Parquet file on the executor (active symbols, normalised, whose hash falls in the shard),
-polls those symbols and returns raw poll results.  ``rounds`` limits the stream;
-without it the stream is unbounded.
+into ``shards`` input partitions, which hold the symbols they poll and return raw poll
+results.  ``rounds`` limits the stream; without it the stream is unbounded.
+
+The offset is saved in the stream's checkpoint.  A restarted stream goes on after the last
+saved round, and its next rounds are due from then on, so a stop neither repeats a round nor
+makes up for the time that has passed.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import time
-import zlib
 
+import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -29,9 +31,9 @@ def _load_transport(spec: str):
 
 
 class _RoundShard(InputPartition):
-    def __init__(self, round_no: int, shard: int):
+    def __init__(self, round_no: int, targets: list):
         self.round_no = round_no
-        self.shard = shard
+        self.targets = targets
 
 
 class _PollReader(DataSourceStreamReader):
@@ -45,29 +47,37 @@ class _PollReader(DataSourceStreamReader):
         self.timeout = float(options.get("timeout_s", "5"))
         self.transport = options.get("transport", "")
         self.started = time.time()
+        self.before = None  # rounds that were done when this run began
 
     def initialOffset(self):
+        self.before = 0
         return {"round": 0}
 
     def latestOffset(self):
-        due = int((time.time() - self.started) // self.interval) + 1 if self.interval > 0 else 1 << 30
-        if self.rounds is not None:
-            due = min(due, self.rounds)
-        return {"round": due}
+        before = self.before or 0
+        due = before + int((time.time() - self.started) // self.interval) + 1 if self.interval > 0 else 1 << 30
+        return {"round": max(before, due if self.rounds is None else min(due, self.rounds))}
 
     def partitions(self, start, end):
-        return [_RoundShard(r, s) for r in range(start["round"], end["round"]) for s in range(self.shards)]
-
-    def read(self, partition):
+        if self.before is None:
+            # A restarted stream asks for no initial offset; it first plans its last saved batch.
+            self.before = end["round"]
+        shards = self._shards() if end["round"] > start["round"] else []
+        return [_RoundShard(r, targets) for r in range(start["round"], end["round"]) for targets in shards]
+
+    def _shards(self) -> list:
+        """The symbols to poll, read once per micro-batch and dealt to the shards."""
         import pyarrow.parquet as pq
 
-        table = pq.read_table(self.watchlist, columns=["ticker_id", "symbol", "active"])
-        rows = table.to_pandas()
+        rows = pq.read_table(self.watchlist, columns=["ticker_id", "symbol", "active"]).to_pandas()
         rows = rows[rows["active"].fillna(False).astype(bool)].copy()
         rows["symbol"] = rows["symbol"].str.strip().str.upper()
-        rows = rows[rows["symbol"].str.len() > 0]
-        shard = rows["symbol"].map(lambda s: zlib.crc32(s.encode("utf-8")) % self.shards)
-        rows = rows[shard == partition.shard].sort_values("ticker_id").drop_duplicates("symbol")
+        rows = rows[rows["symbol"].str.len() > 0].sort_values("ticker_id").drop_duplicates("symbol")
+        targets = list(zip(rows["ticker_id"].tolist(), rows["symbol"].tolist()))
+        return [part for part in (targets[n::self.shards] for n in range(self.shards)) if part]
+
+    def read(self, partition):
+        rows = pd.DataFrame(partition.targets, columns=["ticker_id", "symbol"])
         fetch = _load_transport(self.transport) if self.transport else http_transport(
             self.base_url, self.token, self.timeout)
         polled = poll_rows(rows, fetch).astype(object)
@@ -111,5 +121,3 @@ def poll_stream(spark: SparkSession, watchlist: str, rounds: int | None = None,
     if rounds is not None:
         opts["rounds"] = str(rounds)
     return spark.readStream.format("quote_poll").options(**opts).load()
-
-

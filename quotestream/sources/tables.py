@@ -8,6 +8,7 @@ table) and ``stream_offsets`` (the landing stream's progress log).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.session import apply_required_conf
@@ -25,3 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_required_conf(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder that a job of an earlier run may have written, or no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -145,3 +145,20 @@ def test_poll_stream_rounds(spark, sf0001, tmp_path):
     assert per_symbol.where("count != 2").count() == 0
     assert per_symbol.join(targets, "symbol", "left_anti").count() == 0
     assert polls.where("status = 200 AND exception IS NULL").count() == polls.count()
+
+
+def test_restarted_poll_stream_goes_on_with_the_next_round(spark, sf0001, tmp_path):
+    from quotestream.sources.poll_source import poll_stream
+    from quotestream.sources.tables import table_path
+
+    def run(rounds):
+        stream = poll_stream(spark, table_path(sf0001, "tickers"), rounds=rounds, interval_s=0.1, shards=2,
+                             transport="tests.transports:fixed_quote")
+        q = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp"))
+             .trigger(processingTime="0.1 seconds").start(str(tmp_path / "out")))
+        time.sleep(1.0)
+        q.processAllAvailable()
+        q.stop()
+        return {r["count"] for r in spark.read.parquet(str(tmp_path / "out")).groupBy("symbol").count().collect()}
+
+    assert [run(1), run(3), run(3)] == [{1}, {3}, {3}]
