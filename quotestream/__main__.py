@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quotestream.plans import history, ingest, polling, quotes, responses, streams, topic, views
+from quotestream.plans import history, ingest, loads, polling, quotes, responses, streams, topic, views
 from quotestream.session import build_session
 
-_MODULES = (quotes, topic, responses, history, streams, views, ingest, polling)
+_MODULES = (quotes, topic, responses, history, streams, views, ingest, polling, loads)
 
 
 def jobs() -> dict:

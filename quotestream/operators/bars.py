@@ -31,6 +31,27 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
         "symbol", "day", "open", "high", "low", "close", "n_ticks")
 
 
+#: A stored daily bar.  The times of its first and last quote let later quotes be merged in.
+SUMMARY_SCHEMA = ("symbol string, day date, open double, high double, low double, close double, n_ticks bigint, "
+                  "first_ts timestamp, last_ts timestamp")
+
+
+def bar_summaries(quotes: DataFrame) -> DataFrame:
+    """Daily bars that can be merged, from clean quotes with their ``day``."""
+    return quotes.groupBy("symbol", "day").agg(
+        F.min_by("price", "ts").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "ts").alias("close"), F.count(F.lit(1)).alias("n_ticks"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One bar per symbol and day from summaries of different quotes; ``load`` is the latest."""
+    return summaries.groupBy("symbol", "day").agg(
+        F.min_by("open", "first_ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "last_ts").alias("close"), F.sum("n_ticks").alias("n_ticks"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("load").alias("load"))
+
+
 def hourly_bars(quotes: DataFrame) -> DataFrame:
     """One bar per symbol and UTC hour from clean quotes."""
     return ohlc(quotes.withColumn("hour", utc_hour("ts")), ["symbol", "hour"], F.col("ts")).select(

@@ -13,7 +13,8 @@ from quotestream.operators import cleaning, history, history_repair
 from quotestream.operators.analytics import enrich_quotes
 from quotestream.sinks.tables import append_folder, overwrite_partitions, publish_version, register_folder
 from quotestream.session import materialize, new_run_dir
-from quotestream.sources.tables import read_table
+from quotestream.sources.landed import compact_landed, read_compacted
+from quotestream.sources.tables import read_table, table_path
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
@@ -155,14 +156,7 @@ def history_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landed_files(spark: SparkSession, data_dir: str, target_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite the landing folder into fewer, larger files behind a catalog switch.
-
-    The rewritten copy is a new version folder; readers of the catalog table move to
-    it in one metadata update.  The landing stream keeps its own folder and
-    checkpoint, so it can go on appending; the next compaction picks those files up.
-    """
-    root = new_run_dir(spark, "landed-compact")
-    landed = read_table(spark, data_dir, "landed_quotes")
-    files = max(1, -(-landed.count() // target_rows_per_file))
-    publish_version(spark, "landed_quotes_table", landed, root, files=files)
-    return spark.table("landed_quotes_table")
+    """The landing folder's rows from a compacted copy, which later landings join at once."""
+    landing, store = table_path(data_dir, "landed_quotes"), new_run_dir(spark, "landed-compact")
+    compact_landed(spark, landing, store, target_rows_per_file)
+    return read_compacted(spark, landing, store)

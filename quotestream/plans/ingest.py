@@ -64,9 +64,9 @@ class StageCounts:
         return ", ".join(f"{k}: {v}" for k, v in self.counts.items())
 
 
-def produce(polls: DataFrame, topic: str, counts: StageCounts) -> None:
+def produce(polls: DataFrame, topic: str, counts: StageCounts, order=("response_id",)) -> None:
     obs = Observation()
-    publish_keyed(polls, topic, order=["response_id"], counts=obs)
+    publish_keyed(polls, topic, order, counts=obs)
     counts.add("produce", obs.get)
 
 
@@ -100,7 +100,9 @@ def run_live_ingest(spark: SparkSession, targets: DataFrame, ask: Ask, folders:
 
     A run that was stopped goes on with the next round (see :func:`poll_rounds`)."""
     counts = StageCounts()
-    poll_rounds(targets, ask, folders.polls, rounds, interval_s, publish=lambda polls: produce(polls, folders.topic, counts))
+    # A round holds one poll of each symbol, so only the rounds need an order.
+    poll_rounds(targets, ask, folders.polls, rounds, interval_s,
+                publish=lambda polls: produce(polls, folders.topic, counts, order=()))
     land(spark, folders, counts)
     load(spark, folders, counts)
     return counts

@@ -56,8 +56,9 @@ def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_keyed(polls: DataFrame, topic_dir: str, order=("fetched_at", "response_id"),
                   counts: Observation | None = None) -> None:
     """Append keyed messages in the ``order`` of the polls, so that offsets order the polls
-    of a symbol.  ``counts`` is given the number of ``messages`` and of ``errors`` among them."""
-    ordered = polls.repartitionByRange(*order).sortWithinPartitions(*order)
+    of a symbol; without ``order``, in no certain one.  ``counts`` is given the number of
+    ``messages`` and of ``errors`` among them."""
+    ordered = polls.repartitionByRange(*order).sortWithinPartitions(*order) if order else polls
     messages = responses.publish_messages(ordered)
     if counts:
         messages = messages.observe(counts, F.count(F.lit(1)).alias("messages"), F.count_if("is_error").alias("errors"))

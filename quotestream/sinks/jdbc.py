@@ -10,15 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Column types of the history table (PostgreSQL ``FLOAT`` is 64-bit).
-HISTORY_DDL = "symbol TEXT, price DOUBLE PRECISION, high DOUBLE PRECISION, " \
-              "low DOUBLE PRECISION, open DOUBLE PRECISION, timestamp TIMESTAMP"
-
-
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict) -> None:
-    """Append all rows to ``table`` (one transaction per partition)."""
-    (df.write.mode("append").option("createTableColumnTypes", HISTORY_DDL)
-     .jdbc(url, table, properties=properties))
+    """Append all rows to ``table`` (one transaction per partition).  A table that does not
+    exist gets the database's own types for text, 64-bit floats and timestamps."""
+    df.write.mode("append").jdbc(url, table, properties=properties)
 
 
 def load_jdbc(spark: SparkSession, df: DataFrame, url: str, table: str, properties: dict,
@@ -51,8 +46,7 @@ def merge_jdbc(spark: SparkSession, df: DataFrame, url: str, table: str, propert
                keys=("symbol", "timestamp")) -> None:
     """Stage ``df`` and insert its rows whose key the target lacks, in one statement."""
     staging = f"{table}_staging"
-    (df.write.mode("overwrite").option("createTableColumnTypes", HISTORY_DDL)
-     .jdbc(url, staging, properties=properties))
+    df.write.mode("overwrite").jdbc(url, staging, properties=properties)
     cols = ", ".join(df.columns)
     match = " AND ".join(f"t.{k} IS NOT DISTINCT FROM s.{k}" for k in keys)
     statement = (f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s "

@@ -4,12 +4,20 @@ A folder written by the streaming file sink carries a log of committed files
 (``_spark_metadata``); ``spark.read.parquet`` on the folder lists files from that
 log, so files of an unfinished micro-batch are never read.  A glob over the folder's
 files would bypass the log, so readers always address the folder itself.
+
+Landed files never change.  So a list of file names says what a load or a compaction has
+covered, and what has landed since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotestream.sinks.loads import finished_loads, read_loads, write_load
+
+_FILES = "file string"
+
+
 def read_landed(spark: SparkSession, path: str, show_schema: bool = False) -> DataFrame:
     """All committed rows of a landing folder; optionally prints the schema of the
     rows converted for the history table (timestamp text read as an instant)."""
@@ -19,3 +27,39 @@ def read_landed(spark: SparkSession, path: str, show_schema: bool = False) -> Da
 
         conform_history(df).printSchema()
     return df
+
+
+def landed_since(spark: SparkSession, path: str, covered: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows in files of the landing folder that ``covered`` does not name, and those files.
+
+    Only these files are read.  Their names pass through the Spark driver, as they do whenever
+    Spark lists a folder."""
+    landed = read_landed(spark, path)
+    known = {row.file for row in covered.select("file").collect()}
+    files = [file for file in landed.inputFiles() if file not in known]
+    return (spark.read.schema(landed.schema).parquet(*files) if files else landed.limit(0)), files
+
+
+def file_table(spark: SparkSession, files: list[str]) -> DataFrame:
+    return spark.createDataFrame([(file,) for file in files], _FILES).coalesce(1)
+
+
+def compact_landed(spark: SparkSession, path: str, store: str, rows_per_file: int = 1_000_000) -> None:
+    """Rewrite everything landed so far into few files under ``store``.
+
+    The landing folder stays as it is, for the stream that appends to it.  The list of the files
+    covered is written last and makes the copy valid, so readers see the old copy or the new one."""
+    number = max(finished_loads(spark, f"{store}/files"), default=0) + 1
+    files = read_landed(spark, path).inputFiles()
+    rows = read_compacted(spark, path, store)
+    write_load(rows.repartition(max(1, -(-rows.count() // rows_per_file))), f"{store}/rows", number)
+    write_load(file_table(spark, files), f"{store}/files", number)
+
+
+def read_compacted(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """All landed rows: the newest compacted copy, and the files that landed since."""
+    newest = finished_loads(spark, f"{store}/files")[-1:]
+    recent, _ = landed_since(spark, path, read_loads(spark, f"{store}/files", _FILES, newest))
+    if not newest:
+        return recent
+    return spark.read.schema(recent.schema).parquet(f"{store}/rows/load={newest[0]}").unionByName(recent)

@@ -60,7 +60,7 @@ class _PollReader(DataSourceStreamReader):
 
     def partitions(self, start, end):
         if self.before is None:
-            # A restarted stream asks for no initial offset; it first plans its last saved batch.
+            # A restarted stream first plans its last saved batch.
             self.before = end["round"]
         shards = self._shards() if end["round"] > start["round"] else []
         return [_RoundShard(r, targets) for r in range(start["round"], end["round"]) for targets in shards]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.session import apply_required_conf
+from quotestream.sources import topic_stream
 
 #: Envelope of a topic record, as stored in a topic folder.
 ENVELOPE = ("topic STRING, partition INT, offset BIGINT, broker_ts TIMESTAMP, "
@@ -59,15 +60,16 @@ def read_topic(spark: SparkSession, source: str, starting: str = "earliest",
 def read_topic_stream(spark: SparkSession, source: str, starting: str = "earliest",
                       fail_on_data_loss: bool = False, max_files_per_trigger: int | None = None,
                       max_offsets_per_trigger: int | None = None,
-                      min_partitions: int | None = None) -> DataFrame:
+                      min_partitions: int | None = None, start_file: str | None = None) -> DataFrame:
     """The topic as a streaming DataFrame.
 
-    For a message-log topic the stream starts at ``starting`` (``earliest`` lands
-    the retained backlog; ``latest`` only new records) and, with
-    ``fail_on_data_loss=False``, carries on past offsets deleted by retention.
-    ``max_offsets_per_trigger`` bounds a micro-batch, and ``min_partitions`` splits
-    busy topic partitions into more Spark tasks, so read parallelism is not capped
-    by the topic's partition count.
+    The stream starts at ``starting`` (``earliest`` lands the retained backlog; ``latest``
+    only new records), and ``max_offsets_per_trigger`` bounds a micro-batch.  For a
+    message-log topic, ``fail_on_data_loss=False`` carries on past offsets deleted by
+    retention, and ``min_partitions`` splits busy topic partitions into more Spark tasks,
+    so read parallelism is not capped by the topic's partition count.  A topic folder is
+    read file by file, or by offsets if one of the first two settings asks for it;
+    ``start_file`` then keeps where the stream began, as a message log's own source does.
     """
     apply_required_conf(spark)
     if is_kafka(source):
@@ -77,6 +79,11 @@ def read_topic_stream(spark: SparkSession, source: str, starting: str = "earlies
         if min_partitions:
             r = r.option("minPartitions", min_partitions)
         return _from_kafka(r.load())
+    if starting == "latest" or max_offsets_per_trigger:
+        topic_stream.register(spark)
+        options = {"path": source, "starting": starting, "start_file": start_file,
+                   "max_offsets_per_trigger": max_offsets_per_trigger}
+        return spark.readStream.format("topic_folder").options(**{k: v for k, v in options.items() if v}).load()
     r = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -10,16 +10,13 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.sources.api import fetch_quotes
-from quotestream.sources.tables import read_or_empty
 
 Ask = Callable[[DataFrame, int], DataFrame]
 
-_POSITION = "round int, step string"
-
 
 def http_api(base_url: str, token: str, timeout: float = 5.0, tasks: int = 8) -> Ask:
     """The quote API over HTTP, with at most ``tasks`` requests at a time."""
@@ -40,13 +37,7 @@ def poll_rounds(targets: DataFrame, ask: Ask, folder: str, rounds: int = 10, int
     ends this run after the round of that number.  One run at a time may use a folder.
     """
     spark = targets.sparkSession
-    log = f"{folder}/position"
-    saved = read_or_empty(spark, log, _POSITION).groupBy("step").agg(F.max("round").alias("round"))
-    done = {row.step: row.round for row in saved.collect()}
-
-    def save(number: int, step: str) -> None:
-        spark.createDataFrame([(number, step)], _POSITION).coalesce(1).write.mode("append").parquet(log)
-
+    done = _position(spark, folder)
     due = time.monotonic()
     for number in range(done.get("published", 0) + 1, min(rounds, stop_after or rounds) + 1):
         time.sleep(max(0.0, due - time.monotonic()))
@@ -54,12 +45,33 @@ def poll_rounds(targets: DataFrame, ask: Ask, folder: str, rounds: int = 10, int
         results = f"{folder}/polls/round={number}"
         if number > done.get("polled", 0):
             ask(targets, number).write.mode("overwrite").parquet(results)
-            save(number, "polled")
+            _save(spark, folder, "polled", number)
         if publish:
             publish(spark.read.parquet(results))
-        save(number, "published")
+        _save(spark, folder, "published", number)
+
+
+def _position_dir(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/position")
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _save(spark: SparkSession, folder: str, step: str, number: int) -> None:
+    """Note that a step of a round is done, as an empty file."""
+    path, files = _position_dir(spark, folder)
+    files.create(path.suffix(f"/{step}-{number}")).close()
+
+
+def _position(spark: SparkSession, folder: str) -> dict:
+    """The last round of each step."""
+    path, files = _position_dir(spark, folder)
+    done = {}
+    for status in files.listStatus(path) if files.exists(path) else []:
+        step, _, number = status.getPath().getName().partition("-")
+        done[step] = max(done.get(step, 0), int(number))
+    return done
 
 
-def read_polls(spark, folder: str) -> DataFrame:
+def read_polls(spark: SparkSession, folder: str) -> DataFrame:
     """All stored results, with their ``round``."""
     return spark.read.parquet(f"{folder}/polls")
