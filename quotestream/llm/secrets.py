@@ -71,7 +71,9 @@ def scan_secrets(texts: DataFrame, ledger: str, rules=RULES, text_col: str = "te
         "blob", "spans", F.array_position(current, F.struct("rule", "version")).alias("place"), "rule")
     spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.col("place").alias("place"),
                                                     F.col("rule").alias("rule"), s["end"].alias("end")))
-    found = found.where("place > 0").groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("spans"))
+    # Written, so that Spark knows how few contents have findings, and can split a content with many copies.
+    found = staging.keep(found.where("place > 0").groupBy("blob").agg(
+        F.array_sort(F.flatten(F.collect_list(spans))).alias("spans")))
     findings = F.transform(F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)),
                            lambda s: F.struct(s["rule"].alias("rule"), s["start"].alias("start"), s["end"].alias("end")))
     kept = F.struct(*[F.col(f"`{c}`") for c in texts.columns if c not in (text_col, "findings")])
