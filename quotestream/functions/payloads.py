@@ -77,7 +77,7 @@ def payload_symbol(text="text") -> Column:
     """Top-level field ``symbol`` as text (a JSON number gives its digits), or null when
     absent, of another type or when the payload is not one JSON object."""
     parsed = parse_object(text, "struct<`~` STRING, symbol VARIANT>")
-    return F.transform(F.array(parsed), lambda q: _text_or_number(q["symbol"]))[0]
+    return F.transform(F.array(parsed), lambda q: _text_or_number(q["symbol"], symbol_digits(text)))[0]
 
 
 def is_object_payload(text="text") -> Column:
@@ -94,8 +94,15 @@ def _text_only(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
-def _text_or_number(v: Column) -> Column:
-    return F.when((F.schema_of_variant(v) == "STRING") | _is_number(v), v.cast("string"))
+def _text_or_number(v: Column, digits: Column | None = None) -> Column:
+    """A variant as text; ``digits`` holds a number as written, which a variant does not keep."""
+    number = v.cast("string") if digits is None else F.coalesce(digits, v.cast("string"))
+    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string")).when(_is_number(v), number)
+
+
+def symbol_digits(text="text") -> Column:
+    """Field ``symbol`` as written (``1.50``, ``1e3``) where it may be a number, else null."""
+    return F.when(_col(text).rlike(r'"symbol"\s*:\s*[-0-9NI]'), dynamic_fields(text)["symbol"])
 
 
 def parse_quote(text="text") -> Column:
@@ -104,14 +111,16 @@ def parse_quote(text="text") -> Column:
     return parse_object(text, f"struct<`~` STRING, {', '.join(f'{c} VARIANT' for c in QUOTE_FIELDS)}>")
 
 
-def quote_columns(parsed, price_type: str = "double", typed_symbol: bool = False) -> list:
+def quote_columns(parsed, price_type: str = "double", typed_symbol: bool = False,
+                  digits: Column | None = None) -> list:
     """The six quote fields of a parsed-quote column.
 
     ``typed_symbol`` keeps the symbol only when it is a JSON string; otherwise a JSON
-    number gives its digits.  ``price_type="float"`` rounds prices to 32 bits.
+    number gives its digits, as written if ``digits`` (:func:`symbol_digits`) is given.
+    ``price_type="float"`` rounds prices to 32 bits.
     """
     q = _col(parsed)
-    symbol = _text_only(q["symbol"]) if typed_symbol else _text_or_number(q["symbol"])
+    symbol = _text_only(q["symbol"]) if typed_symbol else _text_or_number(q["symbol"], digits)
     prices = [json_number(q[p]).cast(price_type).alias(p) for p in PRICE_FIELDS]
     return [symbol.alias("symbol"), *prices, _text_only(q["timestamp"]).alias("timestamp")]
 
@@ -123,20 +132,23 @@ def with_quote_fields(df, text, keep, price_type: str = "double", typed_symbol:
     fields straight from the parse lets the optimizer split it into one parse per
     field."""
     keep = list(keep)
-    parsed = df.select(*keep, parse_quote(text).alias("_quote"))
-    return parsed.select(*keep, *quote_columns("_quote", price_type, typed_symbol))
+    if typed_symbol:
+        parsed = df.select(*keep, parse_quote(text).alias("_quote"))
+        return parsed.select(*keep, *quote_columns("_quote", price_type, typed_symbol))
+    parsed = df.select(*keep, parse_quote(text).alias("_quote"), symbol_digits(text).alias("_digits"))
+    return parsed.select(*keep, *quote_columns("_quote", price_type, digits=F.col("_digits")))
 
 
 def decode_quote(text="text") -> Column:
     """Struct of the six quote fields with double prices (NaN kept), as one column
     expression; jobs use :func:`with_quote_fields`, which parses once."""
-    return F.struct(*quote_columns(parse_quote(text)))
+    return F.struct(*quote_columns(parse_quote(text), digits=symbol_digits(text)))
 
 
 def decode_landed_quote(text="text") -> Column:
     """Struct of the six quote fields with prices rounded to 32-bit floats, the
     landing folder's schema, as one column expression."""
-    return F.struct(*quote_columns(parse_quote(text), "float"))
+    return F.struct(*quote_columns(parse_quote(text), "float", digits=symbol_digits(text)))
 
 
 def evaluated(df):

@@ -68,15 +68,23 @@ def new_keys(candidates: DataFrame, history: DataFrame, keys=("symbol", "timesta
     return candidates.join(h, cond, "left_anti")
 
 
+_PRICES = ["price", "high", "low", "open"]
+
+
+def _prices_as(rows: DataFrame, kind: str) -> DataFrame:
+    """Prices as text, which tells 0.0 from -0.0 where grouping does not, or back as doubles."""
+    return rows.withColumns({p: F.col(p).cast(kind) for p in _PRICES})
+
+
 def duplicate_rows(history: DataFrame) -> DataFrame:
     """History rows stored more than once, with their number of copies."""
-    return (history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    copies = _prices_as(history, "string").groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return _prices_as(copies.where(F.col("copies") > 1), "double")
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:
     """Exactly one copy of every distinct history row."""
-    return history.select(*HISTORY_COLUMNS).distinct()
+    return _prices_as(_prices_as(history.select(*HISTORY_COLUMNS), "string").distinct(), "double")
 
 
 def load_reconcile(landed_rows: DataFrame, history: DataFrame) -> DataFrame:

@@ -234,3 +234,24 @@ def test_error_payload_with_a_price_is_no_valid_quote(spark):
     values = [("t", 0, 1, None, f"{{{quote}}}".encode()), ("t", 0, 2, None, f'{{{quote},"error":null}}'.encode())]
     messages = spark.createDataFrame(values, "topic string, partition int, offset long, broker_ts timestamp, value binary")
     assert [r.offset for r in valid_topic_quotes(messages).collect()] == [1]
+
+
+def test_numeric_symbols_keep_their_digits(spark):
+    from quotestream.functions.payloads import payload_symbol, with_quote_fields
+
+    texts = {'{"symbol": 1.50, "price": 2.0}': "1.50", '{"price":1,"symbol":1e3}': "1e3", '{"symbol":-0}': "-0",
+             '{"symbol":"1.50"}': "1.50", '{"note":"\\"symbol\\": 7","symbol":true}': None, '{"symbol":571}': "571",
+             '{"note":{"symbol": 7},"symbol":"A"}': "A", '{"symbol": 1.50} x': None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    decoded = with_quote_fields(rows, "text", ["text"]).collect()
+    assert {r.text: r.symbol for r in decoded} == texts
+    assert {r.text: r.s for r in rows.select("text", payload_symbol("text").alias("s")).collect()} == texts
+
+
+def test_rows_that_differ_in_the_sign_of_zero_stay_apart(spark):
+    from quotestream.operators.history import dedupe_history, duplicate_rows
+
+    rows = spark.createDataFrame([("A", 245.55000305175781, v, float("nan"), None, None) for v in (0.0, -0.0, 0.0)],
+                                 "symbol string, price double, high double, low double, open double, timestamp timestamp")
+    assert sorted(str(r.high) for r in dedupe_history(rows).collect()) == ["-0.0", "0.0"]
+    assert [(str(r.high), r.copies, r.price) for r in duplicate_rows(rows).collect()] == [("0.0", 2, 245.55000305175781)]
