@@ -22,7 +22,7 @@ from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table
 
 
-#: The column with the number of a row.
+#: The column with the number of a row.  A column of the documents that is called so is replaced.
 ROW = "row_number"
 
 
@@ -51,12 +51,13 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier row has, and drop documents of which
     nothing is left."""
+    rest = f"{ROW}_rest"
     cut = remove_repeats(docs, id_col=ROW, whole_characters=True).where("n_removed > 0").select(
-        F.col("doc_id").alias(ROW), F.col("kept").cast("string").alias("left"))
-    joined = docs.join(cut, ROW, "left")
-    joined = joined.where("left IS NULL OR left != ''").withColumns({
-        "text": F.coalesce("left", "text"),
-        "n_chars": F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.char_length("left").cast("long"))})
+        F.col("doc_id").alias(ROW), F.col("kept").cast("string").alias(rest))
+    joined = docs.join(cut, ROW, "left").where(F.col(rest).isNull() | (F.col(rest) != ""))
+    joined = joined.withColumns({
+        "text": F.coalesce(rest, "text"),
+        "n_chars": F.when(F.col(rest).isNull(), F.col("n_chars")).otherwise(F.char_length(rest).cast("long"))})
     return joined.select(docs.columns)
 
 
