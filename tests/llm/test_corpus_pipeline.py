@@ -10,8 +10,8 @@ ITEM = "which of these seven rivers flows north through the old harbour town"
 def cleaned(spark, folder, rows):
     """The rows that are left before the last stage, as pairs of id and text."""
     spark.createDataFrame([("i", ITEM)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
-    docs = spark.createDataFrame([(key, text, lang, "s", len(text)) for key, text, lang in rows],
-                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(key, text, lang, "s", len(text), "extra") for key, text, lang in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, left string")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
         stage(spark, docs, str(folder)).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
