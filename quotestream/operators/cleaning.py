@@ -103,22 +103,28 @@ def decode_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset
             .withColumn("ts", parse_quote_ts("timestamp")))
 
 
-def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts"),
-                       typed_symbol: bool = True) -> DataFrame:
-    """Topic records that are usable quotes: a text symbol, a readable poll time and a
-    finite price > 0.
+def judged_topic_quotes(messages: DataFrame, keep, typed_symbol: bool = True) -> DataFrame:
+    """Topic records decoded as quotes, with ``usable``: a text symbol, a readable poll time
+    and a finite price > 0.
 
-    Error payloads drop out even when they carry a price; malformed payloads decode to
-    nulls, so they drop out too, as do numeric symbols unless ``typed_symbol`` is off.
-    Repeated payloads are kept; see :func:`clean_topic_quotes`.
+    Error payloads are not usable even when they carry a price; malformed payloads decode to
+    nulls, so they are not either, nor are numeric symbols unless ``typed_symbol`` is off.
     """
     text = payload_json("value")
     # Only a payload that may hold the key is parsed for it.
     errors = F.coalesce(text.rlike(r'"error"|\\u'), F.lit(False)) & is_error_payload(text)
     marked = decode_topic_quotes(messages.withColumn("_error", errors), (*keep, "_error"), typed_symbol)
-    return (evaluated(marked)
-            .where(~F.col("_error") & F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price"))
-            .drop("_error"))
+    usable = ~F.col("_error") & F.col("symbol").isNotNull() & F.col("ts").isNotNull() & usable_price("price")
+    return evaluated(marked).withColumn("usable", usable).drop("_error")
+
+
+def valid_topic_quotes(messages: DataFrame, keep=("topic", "partition", "offset", "broker_ts"),
+                       typed_symbol: bool = True) -> DataFrame:
+    """The usable quotes on the topic (see :func:`judged_topic_quotes`).
+
+    Repeated payloads are kept; see :func:`clean_topic_quotes`.
+    """
+    return judged_topic_quotes(messages, keep, typed_symbol).where("usable").drop("usable")
 
 
 def clean_topic_quotes(messages: DataFrame, columns=None) -> DataFrame:

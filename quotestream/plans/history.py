@@ -8,13 +8,15 @@ loads for a relational database.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotestream.operators import cleaning, history, history_repair
 from quotestream.operators.analytics import enrich_quotes
 from quotestream.sinks.tables import append_folder, overwrite_partitions, publish_version, register_folder
 from quotestream.session import materialize, new_run_dir
-from quotestream.sources.landed import compact_landed, read_compacted
+from quotestream.sources.landed import compact_landed, read_compacted, repair_landed
 from quotestream.sources.tables import read_table, table_path
+from quotestream.streaming.landing import landing_rows
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
@@ -160,3 +162,11 @@ def compact_landed_files(spark: SparkSession, data_dir: str, target_rows_per_fil
     landing, store = table_path(data_dir, "landed_quotes"), new_run_dir(spark, "landed-compact")
     compact_landed(spark, landing, store, target_rows_per_file)
     return read_compacted(spark, landing, store)
+
+
+def repair_landing_folder(spark: SparkSession, data_dir: str, topic: str = "quotes.raw") -> DataFrame:
+    """The landing folder with the topic records that it lacks and without repeated rows."""
+    landing, store = table_path(data_dir, "landed_quotes"), new_run_dir(spark, "landed-repair")
+    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+    repair_landed(spark, landing_rows(messages), landing, store)
+    return read_compacted(spark, landing, store)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.operators import analytics, bars, cleaning
+from quotestream.operators import analytics, bars, cleaning, comparisons
 from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table
 
@@ -120,3 +120,13 @@ def parse_quote_timestamps(spark: SparkSession, data_dir: str, zones=("UTC", "Am
                              parse_quote_ts("timestamp", tz).alias("ts"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def quote_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known price of each symbol at every full five minutes of its quoted days."""
+    return comparisons.price_grid(_clean(spark, data_dir))
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the daily returns of every two symbols with five common days or more."""
+    return comparisons.return_correlations(daily_returns(spark, data_dir))

@@ -144,3 +144,17 @@ FROM events
 WHERE event_type IS NOT NULL AND event_type <> 'error' AND user_id IS NOT NULL
   AND ts IS NOT NULL AND value IS NOT NULL
 GROUP BY 1, 2"""
+
+QUOTE_PRICE_GRID_SQL = "WITH " + _CLEAN + r""",
+slots AS (
+  SELECT symbol, unnest(generate_series(day, day + INTERVAL '1435 minutes', INTERVAL 5 minutes)) AS slot
+  FROM (SELECT DISTINCT symbol, ts::DATE::TIMESTAMP AS day FROM clean))
+SELECT s.symbol, s.slot, q.price, q.ts AS quote_ts
+FROM slots s ASOF JOIN clean q ON s.symbol = q.symbol AND s.slot >= q.ts
+WHERE q.ts::DATE = s.slot::DATE"""
+
+RETURN_CORRELATIONS_SQL = "WITH " + _RETURNS + r"""
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_days,
+       CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS corr
+FROM returns a JOIN returns b ON a.day = b.day AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol HAVING count(*) >= 5"""

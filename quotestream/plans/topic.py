@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotestream.operators import bars, cleaning, messages, progress, topic_reports
+from quotestream.operators import bars, cleaning, messages, progress, topic_repair, topic_reports
 from quotestream.session import new_run_dir
 from quotestream.sources.tables import read_table, table_path
 from quotestream.sources.topic import read_topic
@@ -134,3 +134,15 @@ def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw-topic partition: topic records against the landing folder's rows."""
     return topic_reports.landing_reconcile(_topic(spark, data_dir), read_table(spark, data_dir, "landed_quotes"))
+
+
+def mask_topic_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the topic, written with its offsets, in which access tokens are masked."""
+    out = new_run_dir(spark, "masked-topic")
+    topic_repair.mask_topic_tokens(_topic(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def salvage_rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes in records that normal decoding rejects for their form."""
+    return topic_repair.salvage_rejected_quotes(_topic(spark, data_dir))

@@ -49,17 +49,38 @@ def compact_landed(spark: SparkSession, path: str, store: str, rows_per_file: in
 
     The landing folder stays as it is, for the stream that appends to it.  The list of the files
     covered is written last and makes the copy valid, so readers see the old copy or the new one."""
-    number = max(finished_loads(spark, f"{store}/files"), default=0) + 1
-    files = read_landed(spark, path).inputFiles()
-    rows = read_compacted(spark, path, store)
-    write_load(rows.repartition(max(1, -(-rows.count() // rows_per_file))), f"{store}/rows", number)
-    write_load(file_table(spark, files), f"{store}/files", number)
+    rows, files = _copy_and_recent(spark, path, store)
+    _replace_copy(rows.repartition(max(1, -(-rows.count() // rows_per_file))), files, store)
+
+
+def repair_landed(spark: SparkSession, topic_rows: DataFrame, path: str, store: str) -> None:
+    """Replace the copy under ``store`` by everything landed so far and ``topic_rows``, each row once.
+
+    ``topic_rows`` are the topic's records in the landing schema.  Rows that differ in any column
+    all stay.  The copy is replaced in one step, and the stream can go on appending to the landing
+    folder.  Records that it lands only after the repair are there twice until the next one, so
+    let it catch up first."""
+    rows, files = _copy_and_recent(spark, path, store)
+    _replace_copy(rows.unionByName(topic_rows.select(*rows.columns)).distinct().hint("rebalance"), files, store)
 
 
 def read_compacted(spark: SparkSession, path: str, store: str) -> DataFrame:
-    """All landed rows: the newest compacted copy, and the files that landed since."""
+    """All landed rows: the newest copy under ``store``, and the files that landed since."""
+    return _copy_and_recent(spark, path, store)[0]
+
+
+def _copy_and_recent(spark: SparkSession, path: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """All landed rows, and the names of the landed files that hold them."""
     newest = finished_loads(spark, f"{store}/files")[-1:]
-    recent, _ = landed_since(spark, path, read_loads(spark, f"{store}/files", _FILES, newest))
+    covered = read_loads(spark, f"{store}/files", _FILES, newest).select("file")
+    recent, files = landed_since(spark, path, covered)
     if not newest:
-        return recent
-    return spark.read.schema(recent.schema).parquet(f"{store}/rows/load={newest[0]}").unionByName(recent)
+        return recent, file_table(spark, files)
+    copy = spark.read.schema(recent.schema).parquet(f"{store}/rows/load={newest[0]}")
+    return copy.unionByName(recent), covered.unionByName(file_table(spark, files)).coalesce(1)
+
+
+def _replace_copy(rows: DataFrame, files: DataFrame, store: str) -> None:
+    number = max(finished_loads(rows.sparkSession, f"{store}/files"), default=0) + 1
+    write_load(rows, f"{store}/rows", number)
+    write_load(files, f"{store}/files", number)

@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pyarrow.parquet as pq
 
 UTC = dt.timezone.utc
@@ -526,3 +527,45 @@ def landing_reconcile(data_dir, topic="quotes.raw"):
                      sum(1 for o in lc if o not in t),
                      sum(1 for o in t if o not in lc and high is not None and o <= high)))
     return rows
+
+
+def salvaged_quotes(data_dir):
+    """Quotes in payloads that are not usable as they are, read without regard to case and type."""
+    def first_of(pairs, name):
+        same = [v for k, v in pairs if k == name][-1:] or [v for k, v in pairs if k.lower() == name]
+        return same[0] if same else None
+
+    def number(v):
+        return float(v) if isinstance(v, Raw) or isinstance(v, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v) else None
+
+    usable_now = {(r["topic"], r["partition"], r["offset"]) for r, _, _ in valid_quotes(data_dir, numeric_symbols=True)}
+    rows = []
+    for r in table(data_dir, "topic_messages"):
+        position = (r["topic"], r["partition"], r["offset"])
+        try:
+            found = json.loads((r["value"] or b"").decode(), object_pairs_hook=tuple, parse_int=Raw, parse_float=Raw,
+                               parse_constant=Raw)
+        except ValueError:
+            continue
+        for item, pairs in enumerate(found if isinstance(found, list) else [found], 1):
+            if position in usable_now or not isinstance(pairs, tuple) or any(k.lower() == "error" for k, _ in pairs):
+                continue
+            symbol, time = as_string_field(first_of(pairs, "symbol")), first_of(pairs, "timestamp")
+            ts = poll_time(time) if type(time) is str else None
+            prices = [number(first_of(pairs, p)) for p in ("price", "high", "low", "open")]
+            if symbol is not None and ts is not None and usable(prices[0]):
+                rows.append((*position, item, symbol, naive(ts), *prices))
+    return rows
+
+
+def repaired_landing(data_dir):
+    """Landed rows and the raw topic's records as they would land, each different row once."""
+    def narrow(price):
+        return None if price is None else "nan" if math.isnan(price) else float(np.float32(price)) + 0.0
+
+    rows = [[r[c] for c in ("symbol", "price", "high", "low", "open", "timestamp", "partition", "offset")]
+            for r in table(data_dir, "landed_quotes")]
+    for r in table(data_dir, "topic_messages"):
+        if r["topic"] == "quotes.raw":
+            rows.append([*decoded(r)[1].values(), r["partition"], r["offset"]])
+    return list({(row[0], *map(narrow, row[1:5]), *row[5:]) for row in rows})

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quotestream.operators.comparisons import return_correlations
 from quotestream.plans import quotes, quotes_sql
 from tests.compare import assert_same_rows, duck, duck_rows, rows_of
 
@@ -14,6 +15,8 @@ CASES = {
     "day_field_consistency": (quotes.day_field_consistency, quotes_sql.DAY_FIELD_CONSISTENCY_SQL),
     "daily_returns": (quotes.daily_returns, quotes_sql.DAILY_RETURNS_SQL),
     "rolling_volatility": (quotes.rolling_volatility, quotes_sql.ROLLING_VOLATILITY_SQL),
+    "quote_price_grid": (quotes.quote_price_grid, quotes_sql.QUOTE_PRICE_GRID_SQL),
+    "return_correlations": (quotes.return_correlations, quotes_sql.RETURN_CORRELATIONS_SQL),
     "market_beta": (quotes.market_beta, quotes_sql.MARKET_BETA_SQL),
     "top_movers_daily": (quotes.top_movers_daily, quotes_sql.TOP_MOVERS_DAILY_SQL),
     "moving_average_ticks": (quotes.moving_average_ticks, quotes_sql.MOVING_AVERAGE_TICKS_SQL),
@@ -30,3 +33,9 @@ def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(rows_of(job(spark, data_dir)), duck_rows(duck(data_dir), sql))
+
+
+def test_correlations_do_not_depend_on_the_blocks(spark, sf001):
+    returns = quotes.daily_returns(spark, sf001)
+    assert_same_rows(rows_of(return_correlations(returns, block_symbols=7)), rows_of(return_correlations(returns)))
+    assert return_correlations(returns.limit(0)).isEmpty()
