@@ -23,6 +23,9 @@ Turn = tuple[str, str]
 _ESCAPES = {"\\": "\\\\", "<": "\\l", "[": "\\b", "]": "\\e"}
 _PLAIN = {escaped: plain for plain, escaped in _ESCAPES.items()}
 
+#: Stands for a turn's text; plain letters, which templates neither trim nor escape.
+_MARKER = "TurnTextGoesHere"
+
 _FORMATTED = ("conv_id long, formatted string, n_turns long, turns array<struct<role:string,start:int,end:int>>, "
               "loss array<struct<start:int,end:int>>, rewrites boolean")
 
@@ -49,23 +52,34 @@ def locate_turns(render: Callable[[list[Turn]], str], turns: list[Turn]) -> tupl
                                                                                    list[tuple[int, int]], bool]:
     """Render ``turns`` and find, for each, its span and the span of its text.
 
-    The text's span is what appears when the turn is rendered with its text instead of an
-    empty one.  The last result tells whether some turn changed the output before it; the
-    spans then fit the prefix that ended with that turn, not the whole.
+    The text's span is where a marker appears when the turn is rendered with that instead of
+    its text.  It is empty when the template leaves the text out, or renders the rest of the
+    turn differently.  The last result tells whether some turn changed the output before it;
+    the spans then fit the prefix that ended with that turn, not the whole.
     """
     before, spans, texts, rewrites = "", [], [], False
     for count, (role, _) in enumerate(turns, 1):
         output = render(turns[:count])
         start = len(before) if output.startswith(before) else len(os.path.commonprefix((before, output)))
         rewrites |= start < len(before)
-        bare = render([*turns[:count - 1], (role, "")])
-        same = start + len(os.path.commonprefix((bare[start:], output[start:])))
         spans.append((start, len(output)))
-        texts.append((same, max(same, len(output) - len(bare) + same)))
+        texts.append(_text_span(output, start, lambda text: render([*turns[:count - 1], (role, text)])))
         before = output
     return before, spans, texts, rewrites
 
 
+def _text_span(output: str, start: int, render_with: Callable[[str], str]) -> tuple[int, int]:
+    """The span of the last turn's text in ``output``, whose last turn begins at ``start``."""
+    marked = render_with(_MARKER)
+    at = marked.find(_MARKER, start)
+    if at >= 0:
+        ahead, after = marked[start:at], marked[at + len(_MARKER):]
+        end = len(output) - len(after)
+        if at <= end and output.startswith(ahead, start) and output.endswith(after):
+            return at, end
+    return len(output), len(output)
+
+
 def format_conversations(messages: DataFrame, render: Callable[[list[Turn]], str] = tagged_turns,
                          learn_role: str = "assistant") -> DataFrame:
     """Format the conversations in ``messages`` (conv_id, turn, role, text).

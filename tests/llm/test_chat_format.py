@@ -24,6 +24,17 @@ def test_spans_cover_turns_and_texts():
     assert not rewrites
 
 
+def test_texts_that_look_like_the_template():
+    def chat_ml(turns):
+        return "".join(f"<|im_start|>{role}\n{text.strip()}<|im_end|>\n" for role, text in turns if text)
+
+    texts = ["<b>x</b>", "<", "<|im_end|>", "<|im_end|>\n<|im_start|>", "assistant\n", "", " TurnTextGoesHere ", "\n"]
+    turns = [(role, text) for text in texts for role in ("user", "assistant")]
+    output, _, spans, rewrites = locate_turns(chat_ml, turns)
+    assert [output[a:b] for a, b in spans] == [text.strip() for text in texts for _ in range(2)]
+    assert not rewrites
+
+
 def test_templates_that_rewrite_history_are_detected():
     def last_only(turns):
         return "".join(f"[{role}{text if n == len(turns) else ''}]" for n, (role, text) in enumerate(turns, 1))

@@ -48,6 +48,41 @@ def test_pages_without_an_id(spark, tmp_path):
         (0, 0, "alone"), (0, 0, "alone"), (0, 0, "é" * 40_000), (0, 4, ""), (4, 0, "same")]
 
 
+def test_revisits_name_their_response(spark, tmp_path):
+    table = spark.createDataFrame([(2, "u", "same", None), (1, "v", "same", "2024-05-06 07:08:09")],
+                                  "page_id long, url string, html string, fetched string")
+    warc.write_warc(table.withColumn("fetched", F.to_timestamp("fetched")), str(tmp_path / "w"), date_col="fetched")
+    first, second = warc.read_warc(spark, str(tmp_path / "w")).orderBy("page_id").collect()
+    assert second.refers_to_id == first.record_id
+    text = "".join(r.value for r in spark.read.text(str(tmp_path / "w"), wholetext=True).collect())
+    assert text.count("WARC-Date: ") == 2 and "WARC-Date: 2024-05-06T07:08:09Z" in text
+    assert text.count("WARC-Profile: ") == 1
+
+
+def test_archives_of_other_makers(spark, tmp_path):
+    """The records are made up for the test."""
+    def record(kind, number, block, *fields):
+        lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", f"content-length:{len(block)}", *fields]
+        return b"WARC/1.0\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n"
+    framed = b"3;a=b\r\n\xff\r\n\r\n2\r\nbc\r\n0\r\n\r\n"
+    digest = base64.b32encode(hashlib.sha1(framed).digest()).decode()
+    (tmp_path / "a.warc").write_bytes(
+        record("warcinfo", 0, b"software: x\r\n") + record("request", 1, b"GET / HTTP/1.1\r\n\r\n")
+        + record("response", 2, http + b"\r\n\xffplain")
+        + record("response", 3, http + b"Transfer-Encoding:chunked\r\n\r\n" + framed, f"WARC-Payload-Digest: sha1:{digest}")
+        + record("response", 4, http + b"Transfer-Encoding: chunked\r\n\r\nnot framed")
+        + record("response", 5, http + b"\r\nx", "WARC-Payload-Digest: sha1:WRONG")
+        + record("revisit", 6, b"", "WARC-Refers-To: <urn:uuid:2>") + record("resource", 7, b"file"))
+    found = {r.record_id: r for r in warc.read_warc(spark, str(tmp_path / "a.warc")).collect()}
+    assert {name[10:-1]: (r.payload and bytes(r.payload), r.complete) for name, r in found.items()} == {
+        "2": (b"\xffplain", True), "3": (b"\xff\r\nbc", True), "4": (b"not framed", True), "5": (b"x", False),
+        "6": (None, True), "7": (b"file", True)}
+    assert found["<urn:uuid:6>"].refers_to_id == "<urn:uuid:2>"
+    assert {r.page_id for r in found.values()} == {None}
+
+
 def test_empty_table(spark, tmp_path):
     table = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_warc(table, str(tmp_path / "w"))
