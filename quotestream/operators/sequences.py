@@ -13,6 +13,8 @@ whole sequence (the EMA to rounding, see :func:`with_ema`).
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,8 @@ from quotestream.session import materialize, ship_python_code
 
 _B = "_bucket"
 _HALO = "_halo"
+#: ``exp`` of this leaves doubles room for sums of prices.
+_LARGEST_EXPONENT = 460
 
 
 def hour_bucket(ts: str = "ts") -> Column:
@@ -118,12 +122,15 @@ def with_ema(df: DataFrame, keys, order, value: str, alpha: float, bucket: Colum
     recurrence has a closed form over window functions: with ``d = 1 - alpha`` and
     ``S_r = sum(value_i * d^-i)`` over the block's first r rows,
     ``ema_r = d^r * (level + alpha * S_r)``, where ``level`` is the EMA before the
-    block (or the block's first value when it opens the key).  The block size keeps
-    ``d^-r`` far from overflow.  A per-key scan of the block summaries (one row per
+    block (or the block's first value when it opens the key).  Blocks are shorter for a
+    large ``alpha``, which keeps ``d^-r`` far from overflow.  A per-key scan of the block summaries (one row per
     block) chains the levels: ``level_next = d^m * level + alpha * d^m * S_m``.
     """
-    ship_python_code()
     decay = 1.0 - alpha
+    if decay <= 0:
+        return df.withColumn(name, F.col(value).cast("double"))
+    ship_python_code()
+    block = max(1, min(block, int(_LARGEST_EXPONENT / -math.log(decay))))
     d = df.withColumn(_B, bucket)
     in_bucket = Window.partitionBy(*keys, _B).orderBy(*order)
     d = d.withColumn("_blk", F.floor((F.row_number().over(in_bucket) - 1) / block).cast("bigint"))

@@ -49,3 +49,14 @@ def test_ema(spark, quotes, width):
     def run(b):
         return rows_of(with_ema(quotes, ["symbol"], ["ts"], "price", 0.1, b))
     assert_same_rows(run(bucket(width)), run(bucket("one")))
+
+
+@pytest.mark.parametrize("alpha", [0.9, 1.0])
+def test_ema_with_a_large_factor(spark, alpha):
+    values = [float(n * 7919 % 1000 + 1) for n in range(1000)]
+    table = spark.createDataFrame([("a", n, value) for n, value in enumerate(values)], "k string, n long, value double")
+    level, expected = values[0], []
+    for n, value in enumerate(values):
+        level = alpha * value + (1 - alpha) * level
+        expected.append(("a", n, value, level))
+    assert_same_rows(rows_of(with_ema(table, ["k"], ["n"], "value", alpha, F.lit(0).cast("bigint"))), expected)
