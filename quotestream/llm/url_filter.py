@@ -33,24 +33,24 @@ def listed_captures(captures: DataFrame, intervals: DataFrame, id_col: str = "ca
     A pattern is a host, which covers its subdomains, or a host with a path, which covers
     everything below that path.  Returns ``capture_id``, ``list_names`` and ``patterns`` for
     each capture row; both are empty, never null, where nothing applied or where the URL or
-    time is null.  Repeated ids are judged together, and rows without an id get no entries.
+    time is null.  Each row is judged by its own URL and time, also without an id or with a
+    repeated one.
     """
-    parts = captures.select(
-        F.col(id_col).alias("capture_id"), F.col(time_col).alias("time"),
-        F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("host"),
-        F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]+/([^?#]*)", 1)).alias("path"))
+    rows = captures.select(F.col(id_col).alias("capture_id"), F.col(url_col).alias("url"), F.col(time_col).alias("time"))
+    parts = rows.where("url IS NOT NULL AND time IS NOT NULL").select(
+        "url", "time",
+        F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("host"),
+        F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]+/([^?#]*)", 1)).alias("path"))
     labels, folders = F.split("host", r"\."), F.filter(F.split("path", "/"), lambda part: part != "")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     paths = F.transform(F.sequence(F.lit(0), F.size(folders)),
                         lambda i: F.concat_ws("/", F.col("host"), F.when(i > 0, F.array_join(F.slice(folders, F.lit(1), i), "/"))))
-    keys = parts.select("capture_id", "time", F.explode(F.array_distinct(F.concat(hosts, paths))).alias("pattern"))
+    keys = parts.select("url", "time", F.explode(F.array_distinct(F.concat(hosts, paths))).alias("pattern"))
     found = keys.join(intervals, "pattern").where(
         "time >= valid_from AND (valid_until IS NULL OR time < valid_until)")
-    hits = found.groupBy("capture_id").agg(F.sort_array(F.collect_set("list_name")).alias("list_names"),
-                                           F.sort_array(F.collect_set("pattern")).alias("patterns"))
+    hits = found.groupBy("url", "time").agg(F.sort_array(F.collect_set("list_name")).alias("list_names"),
+                                            F.sort_array(F.collect_set("pattern")).alias("patterns"))
     nothing = F.array().cast("array<string>")
-    rows = captures.select(F.col(id_col).alias("row_id"))
-    return rows.join(hits, F.col("row_id") == F.col("capture_id"), "left").select(
-        F.col("row_id").alias("capture_id"), F.coalesce("list_names", nothing).alias("list_names"),
-        F.coalesce("patterns", nothing).alias("patterns"))
+    return rows.join(hits, ["url", "time"], "left").select(
+        "capture_id", F.coalesce("list_names", nothing).alias("list_names"), F.coalesce("patterns", nothing).alias("patterns"))
