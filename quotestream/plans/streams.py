@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.session import new_run_dir
 from quotestream.sources.landed import read_landed
-from quotestream.sources.tables import table_path
-from quotestream.sources.topic import read_topic_stream
+from quotestream.sources.tables import read_or_empty, table_path
+from quotestream.sources.topic import read_topic, read_topic_stream
 from quotestream.streaming import landing, live
 
 
@@ -29,9 +29,10 @@ def land_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_quote_stream_timed(spark: SparkSession, data_dir: str, seconds: float = 15.0) -> DataFrame:
     """Land the topic for a fixed wall-clock time, then stop; return what landed."""
     run = new_run_dir(spark, "landing-timed")
-    landing.land_stream(spark, table_path(data_dir, "topic_messages"), f"{run}/data", f"{run}/checkpoint",
-                        seconds=seconds)
-    return read_landed(spark, f"{run}/data")
+    source = table_path(data_dir, "topic_messages")
+    landing.land_stream(spark, source, f"{run}/data", f"{run}/checkpoint", seconds=seconds)
+    # Nothing has landed from an empty topic, and then no file tells the columns.
+    return read_or_empty(spark, f"{run}/data", landing.landing_rows(read_topic(spark, source)).schema)
 
 
 def land_quote_stream_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,18 @@ def test_timed_landing_stops(spark, sf0001):
     assert landed.select(F.countDistinct("topic", "partition", "offset")).first()[0] == landed.count()
 
 
+def test_timed_landing_finishes_a_first_batch_that_takes_longer(spark, sf001):
+    source = table_path(sf001, "topic_messages")
+    landed = streams.land_quote_stream_timed(spark, sf001, seconds=0.5)
+    assert landed.count() == spark.read.parquet(source).count()
+
+
+def test_timed_landing_of_an_empty_topic_has_no_rows(spark, tmp_path):
+    spark.createDataFrame([], ENVELOPE).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    landed = streams.land_quote_stream_timed(spark, str(tmp_path), seconds=1)
+    assert landed.count() == 0 and "price" in landed.columns
+
+
 def test_landing_partitioned_by_date_prunes_and_keeps_rows(spark, sf001, tmp_path):
     source = table_path(sf001, "topic_messages")
     landing.land_stream(spark, source, str(tmp_path / "data"), str(tmp_path / "cp"),
