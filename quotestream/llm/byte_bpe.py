@@ -17,6 +17,7 @@ per block, however often it occurs.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ from quotestream.llm.staging import limit_batches
 
 #: The split pattern that belongs to the public byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same with explicit characters for letters, numbers and white space.
+_LISTED = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^{s}])|[{s}]+"
 #: Words after which a block of documents ends.
 BLOCK_WORDS = 4_000_000
 
@@ -81,10 +84,37 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
     return kept.mapInArrow(lambda batches: _decode(batches, table, ids_col), schema)
 
 
+def _word_finder(pattern: str) -> Callable[[str], list[str]]:
+    """A function that lists the matches of ``pattern`` in a text.
+
+    Most texts have only characters up to U+FFFF.  For ``PATTERN``, Python's own ``re`` finds
+    their words in half the time, given all letters, numbers and blanks as ranges.
+    """
+    find_all = regex.compile(pattern).findall
+    if pattern != PATTERN:
+        return find_all
+
+    def listed(size: int) -> Callable[[str], list[str]]:
+        # Surrogates stand in no text.
+        characters = "".join(chr(c) for c in range(size) if not 0xD800 <= c < 0xE000)
+        classes = {name: "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}"
+                                 for run in regex.findall(f"{kind}+", characters))
+                   for name, kind in (("L", r"\p{L}"), ("N", r"\p{N}"), ("s", r"\s"))}
+        return re.compile(_LISTED.format(**classes)).findall
+    find_ascii, find_short = listed(0x80), listed(0x10000)
+    beyond = re.compile("[\U00010000-\U0010ffff]").search
+
+    def find(text: str) -> list[str]:
+        if text.isascii():
+            return find_ascii(text)
+        return find_all(text) if beyond(text) else find_short(text)
+    return find
+
+
 def _cut(batches: Iterator[pa.RecordBatch], pattern: str, parts: int,
          describe: Callable[..., pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the texts of a task into blocks of words and describe each block."""
-    find = regex.compile(pattern).findall
+    find = _word_finder(pattern)
     block, doc_ids, doc_words, words, count = None, [], [], [], 0
     for batch in batches:
         if block is None and batch.num_rows:

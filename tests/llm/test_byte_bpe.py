@@ -1,7 +1,9 @@
 import os
+import random
 import uuid
 
 import pytest
+import regex
 import tiktoken
 
 from quotestream.llm import byte_bpe
@@ -29,6 +31,16 @@ def test_ids_equal_whole_text_encoding_and_decode_back(spark, ranks):
     assert {r.doc_id: bytes(r.decoded).decode() for r in found} == {k: v or "" for k, v in texts.items()}
 
 
+@pytest.mark.parametrize("size", [0x80, 0x10000, 0x110000])
+def test_words_equal_the_matches_of_the_pattern(size):
+    find, expected_words = byte_bpe._word_finder(byte_bpe.PATTERN), regex.compile(byte_bpe.PATTERN).findall
+    characters = [chr(c) for c in range(size) if not 0xD800 <= c < 0xE000]
+    draw = random.Random(size)
+    mixed = "".join(draw.choice(draw.choice([characters, " \n\t'", "stremvld", "0123"])) for _ in range(200_000))
+    for text in ("".join(characters), " ".join(characters), mixed):
+        assert find(text) == expected_words(text)
+
+
 def test_small_blocks_give_the_same_ids(spark, ranks, monkeypatch):
     monkeypatch.setattr(byte_bpe, "BLOCK_WORDS", 50)
     texts = {**copies(), **ODD}
