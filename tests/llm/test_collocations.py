@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from quotestream.llm import collocations
 from quotestream.llm.collocations import find_collocations
 
 SCHEMA = "doc_id long, text string, lang string, words string, count int"
@@ -56,6 +57,23 @@ def test_phrases_equal_a_count_of_all_phrases(spark, rows, options):
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected(rows, **options))
 
 
+@pytest.mark.parametrize("bits", [2, 4])
+def test_words_without_a_number_are_counted_as_well(spark, rows, bits, monkeypatch):
+    monkeypatch.setattr(collocations, "WORD_BITS", bits)
+    found = find_collocations(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected(rows))
+
+
+def test_windows_take_little_room(spark):
+    """Longer words do not make the rows longer that are moved to count the windows."""
+    words = [f"{n:030d}" for n in range(200)]
+    texts = spark.createDataFrame([("en", bytearray(" ".join(words).encode()))] * 2, "lang string, text binary")
+    windows = collocations._windows(texts, collocations._numbered_words(texts, 1000), 3).collect()
+    assert {r.spelled for r in windows} == {None}
+    assert len({r.window for r in windows}) == len(words)
+    assert sum(r["count"] for r in windows) == 2 * len(words)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     from quotestream.llm.collocations import _scored
     a, left, right = 999_999_999_999, 999_999_999_999, 1_000_000_000_000
